@@ -69,7 +69,13 @@ class SilverStream:
         self.changes_dir = f"{silver_root.rstrip('/')}/_changes/{spec.name}"
         self.checkpoint = f"{silver_root.rstrip('/')}/_checkpoints/{spec.name}"
 
-    def run(self, clock: str | None, track_artists: DataFrame | None = None) -> None:
+    def run(self, clock: str | None, track_artists: DataFrame | None = None, track_intervals: DataFrame | None = None) -> int:
+        """Drain the unseen bronze files; returns the number of changed rows.
+
+        For plays, ``track_artists`` gives one artist per track (one-clock
+        runs) and ``track_intervals`` the track's artist per validity
+        interval (per-extract runs: a play takes the artist in force at its
+        extract)."""
         spark, spec = self.spark, self.spec
         # The schema is taken from the landed files on every run, so a column
         # that appears in later files widens the stream.
@@ -78,8 +84,14 @@ class SilverStream:
         self.table.create_if_absent(schema)
         stream = spark.readStream.schema(landed_schema).option("recursiveFileLookup", "true").parquet(self.bronze_dir)
 
+        changed = [0]
+
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
             state = self.table.read(batch_id) if batch_id in self.table.versions() else self.table.read()
+            if spec.name == "plays" and track_intervals is not None:
+                from encore.operators.asof import join_intervals
+
+                batch = join_intervals(batch, track_intervals, "track_id", EXTRACTED_AT, "_from", "_to", ["artist_id"])
             conformed = conform(batch, spec, track_artists)
             if not spec.keeps_history:
                 ts = F.lit(clock).cast("timestamp") if clock else F.col(EXTRACTED_AT).cast("timestamp")
@@ -96,6 +108,7 @@ class SilverStream:
                 new_state, changes = upsert_in_order(state, chosen.select(*schema.fieldNames()), [spec.key], compare_columns(spec))
             changes.write.mode("overwrite").parquet(f"{self.changes_dir}/batch={batch_id:08d}")
             new_state.write.mode("overwrite").parquet(self.table.version_path(batch_id + 1))
+            changed[0] += self.spark.read.parquet(f"{self.changes_dir}/batch={batch_id:08d}").count()
 
         q = (
             stream.writeStream.foreachBatch(merge_batch)
@@ -104,6 +117,7 @@ class SilverStream:
             .start()
         )
         q.awaitTermination()
+        return changed[0]
 
     def read(self) -> DataFrame:
         return self.table.read()
