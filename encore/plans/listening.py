@@ -113,3 +113,18 @@ def heavy_hitter_tracks(spark: SparkSession, data_dir: str, share: float = 0.01,
     # the band between 0.9% and 1% as the cut.
     cut = share * n - 0.5 * n / (counters + 1)
     return est.where(F.col("est") >= cut).select(F.col("item").alias("track_id"), F.col("est").alias("est_play_count"))
+
+
+LISTENER_SESSIONS_SQL = """
+WITH p AS (SELECT * FROM plays QUALIFY row_number() OVER (PARTITION BY stream_id ORDER BY stream_timestamp DESC NULLS LAST,
+             extracted_at DESC, user_id DESC NULLS LAST, track_id DESC NULLS LAST, date_key DESC NULLS LAST,
+             listen_duration DESC NULLS LAST, device_type DESC NULLS LAST) = 1),
+q AS (SELECT * FROM p WHERE user_id IS NOT NULL AND stream_timestamp IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(stream_timestamp) OVER w IS NULL OR stream_timestamp - lag(stream_timestamp) OVER w > INTERVAL 30 MINUTE
+                THEN 1 ELSE 0 END AS n
+      FROM q WINDOW w AS (PARTITION BY user_id ORDER BY stream_timestamp, stream_id)),
+g AS (SELECT *, sum(n) OVER (PARTITION BY user_id ORDER BY stream_timestamp, stream_id ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT user_id, min(stream_timestamp) AS session_start, max(stream_timestamp) AS session_end, count(*) AS play_count,
+       count(DISTINCT track_id) AS distinct_tracks, CAST(sum(listen_duration) AS BIGINT) AS listen_seconds
+FROM g GROUP BY user_id, sid
+"""
