@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.conform import choose_per_key, conform
 from encore.operators.current import latest_per_key
-from encore.plans.common import CUR_ARTISTS, CUR_LISTENERS, CUR_PLAYS, CUR_TRACKS, current
+from encore.plans.common import CUR_TRACKS, cur, current
 from encore.sources.landing import read_table
 from encore.tables import EXTRACTED_AT, TRACKS
 
@@ -24,8 +24,8 @@ def _sum_or_null(c: str) -> F.Column:
 
 def most_active_listeners(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Top listener groups by plays, grouped by name, country and plan."""
-    plays = current(spark, data_dir, "plays")
-    users = current(spark, data_dir, "listeners")
+    plays = current(spark, data_dir, "plays", ["user_id", "listen_duration"])
+    users = current(spark, data_dir, "listeners", ["user_name", "country", "subscription_type"])
     j = plays.select("user_id", "listen_duration").join(users.select("user_id", "user_name", "country", "subscription_type"), "user_id")
     g = j.groupBy("user_name", "country", "subscription_type").agg(
         F.count(F.lit(1)).alias("total_streams"), _sum_or_null("listen_duration").alias("total_listen_seconds")
@@ -36,7 +36,7 @@ def most_active_listeners(spark: SparkSession, data_dir: str, top: int = 10) ->
 MOST_ACTIVE_LISTENERS_SQL = f"""
 SELECT u.user_name, u.country, u.subscription_type, count(*) AS total_streams,
        CAST(sum(p.listen_duration) AS BIGINT) AS total_listen_seconds
-FROM {CUR_PLAYS} p JOIN {CUR_LISTENERS} u ON p.user_id = u.user_id
+FROM {cur("plays", "user_id", "listen_duration")} p JOIN {cur("listeners", "user_name", "country", "subscription_type")} u ON p.user_id = u.user_id
 GROUP BY ALL
 ORDER BY total_streams DESC, user_name NULLS FIRST, country NULLS FIRST, subscription_type NULLS FIRST
 LIMIT 10
@@ -45,9 +45,9 @@ LIMIT 10
 
 def most_popular_artists(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Top artist groups by plays of their tracks, with distinct track counts."""
-    artists = current(spark, data_dir, "artists").select("artist_id", "artist_name", "genre", "country")
-    tracks = current(spark, data_dir, "tracks").select("track_id", "artist_id")
-    plays = current(spark, data_dir, "plays").select(F.col("track_id").alias("p_track_id"), F.col("stream_id"))
+    artists = current(spark, data_dir, "artists", ["artist_name", "genre", "country"]).select("artist_id", "artist_name", "genre", "country")
+    tracks = current(spark, data_dir, "tracks", ["artist_id"]).select("track_id", "artist_id")
+    plays = current(spark, data_dir, "plays", ["track_id"]).select(F.col("track_id").alias("p_track_id"), F.col("stream_id"))
     at = artists.join(tracks, "artist_id")
     j = at.join(plays, at["track_id"] == plays["p_track_id"], "left")
     g = j.groupBy("artist_name", "genre", "country").agg(
@@ -58,8 +58,8 @@ def most_popular_artists(spark: SparkSession, data_dir: str, top: int = 10) -> D
 
 MOST_POPULAR_ARTISTS_SQL = f"""
 SELECT a.artist_name, a.genre, a.country, count(DISTINCT t.track_id) AS track_count, count(p.stream_id) AS stream_count
-FROM {CUR_ARTISTS} a JOIN {CUR_TRACKS} t ON a.artist_id = t.artist_id
-LEFT JOIN {CUR_PLAYS} p ON p.track_id = t.track_id
+FROM {cur("artists", "artist_name", "genre", "country")} a JOIN {cur("tracks", "artist_id")} t ON a.artist_id = t.artist_id
+LEFT JOIN {cur("plays", "track_id")} p ON p.track_id = t.track_id
 GROUP BY ALL
 ORDER BY stream_count DESC, artist_name NULLS FIRST, genre NULLS FIRST, country NULLS FIRST
 LIMIT 10
@@ -68,7 +68,7 @@ LIMIT 10
 
 def subscription_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active listeners per plan and their share of all current listeners."""
-    users = current(spark, data_dir, "listeners")
+    users = current(spark, data_dir, "listeners", ["subscription_type", "end_date"])
     per_plan = users.groupBy("subscription_type").agg(
         F.count_if(F.col("end_date").isNull()).alias("user_count"), F.count(F.lit(1)).alias("_all")
     )
@@ -81,7 +81,7 @@ def subscription_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUBSCRIPTION_DISTRIBUTION_SQL = f"""
-WITH u AS {CUR_LISTENERS}, t AS (SELECT count(*) AS total FROM u)
+WITH u AS {cur("listeners", "subscription_type", "end_date")}, t AS (SELECT count(*) AS total FROM u)
 SELECT subscription_type, count(*) AS user_count,
        CAST(CAST((count(*) * 20000 + max(total)) // (2 * max(total)) AS DECIMAL(18,0)) / 100 AS DECIMAL(5,2)) AS percentage
 FROM u, t WHERE end_date IS NULL
@@ -91,7 +91,7 @@ GROUP BY subscription_type ORDER BY user_count DESC
 
 def device_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, truncated average listen time and total hours per device."""
-    plays = current(spark, data_dir, "plays")
+    plays = current(spark, data_dir, "plays", ["device_type", "listen_duration"])
     g = plays.groupBy("device_type").agg(
         F.count(F.lit(1)).alias("stream_count"),
         _sum_or_null("listen_duration").alias("_sum"),
@@ -109,7 +109,7 @@ DEVICE_ACTIVITY_SQL = f"""
 SELECT device_type, count(*) AS stream_count,
        CAST(trunc(sum(listen_duration)::DOUBLE / count(listen_duration)) AS BIGINT) AS avg_duration_seconds,
        sum(listen_duration) / 3600.0 AS total_hours
-FROM {CUR_PLAYS} GROUP BY device_type ORDER BY stream_count DESC
+FROM {cur("plays", "device_type", "listen_duration")} GROUP BY device_type ORDER BY stream_count DESC
 """
 
 
@@ -120,7 +120,7 @@ def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_listening_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, distinct listeners and listening time per calendar day."""
-    plays = current(spark, data_dir, "plays").select("date_key", "user_id", "listen_duration")
+    plays = current(spark, data_dir, "plays", ["date_key", "user_id", "listen_duration"]).select("date_key", "user_id", "listen_duration")
     g = plays.where(F.col("date_key").isNotNull()).groupBy("date_key").agg(
         F.count(F.lit(1)).alias("play_count"),
         F.count_distinct("user_id").alias("listener_count"),
@@ -135,14 +135,14 @@ WITH c AS (SELECT * FROM calendar_days QUALIFY row_number() OVER (PARTITION BY d
   date DESC NULLS LAST, day DESC NULLS LAST, month DESC NULLS LAST, year DESC NULLS LAST, weekday DESC NULLS LAST) = 1)
 SELECT p.date_key, c.date, c.weekday, count(*) AS play_count, count(DISTINCT p.user_id) AS listener_count,
        CAST(sum(p.listen_duration) AS BIGINT) AS listen_seconds
-FROM {CUR_PLAYS} p JOIN c ON p.date_key = c.date_key
+FROM {cur("plays", "date_key", "user_id", "listen_duration")} p JOIN c ON p.date_key = c.date_key
 GROUP BY p.date_key, c.date, c.weekday
 """
 
 
 def weekday_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and distinct listeners by weekday and hour of the play time."""
-    plays = current(spark, data_dir, "plays").where(F.col("stream_timestamp").isNotNull())
+    plays = current(spark, data_dir, "plays", ["user_id"]).where(F.col("stream_timestamp").isNotNull())
     return plays.groupBy(
         F.date_format("stream_timestamp", "EEEE").alias("weekday"), F.hour("stream_timestamp").alias("hour_of_day")
     ).agg(F.count(F.lit(1)).alias("play_count"), F.count_distinct("user_id").alias("listener_count"))
@@ -151,13 +151,13 @@ def weekday_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 WEEKDAY_LISTENING_PROFILE_SQL = f"""
 SELECT dayname(stream_timestamp) AS weekday, CAST(hour(stream_timestamp) AS INTEGER) AS hour_of_day,
        count(*) AS play_count, count(DISTINCT user_id) AS listener_count
-FROM {CUR_PLAYS} WHERE stream_timestamp IS NOT NULL GROUP BY ALL
+FROM {cur("plays", "user_id")} WHERE stream_timestamp IS NOT NULL GROUP BY ALL
 """
 
 
 def listener_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners whose subscription ended, per month of ending and plan."""
-    users = current(spark, data_dir, "listeners").where(F.col("end_date").isNotNull())
+    users = current(spark, data_dir, "listeners", ["end_date", "subscription_type"]).where(F.col("end_date").isNotNull())
     return users.groupBy(F.trunc("end_date", "month").alias("end_month"), "subscription_type").agg(
         F.count(F.lit(1)).alias("churned_users")
     )
@@ -165,7 +165,7 @@ def listener_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LISTENER_CHURN_BY_MONTH_SQL = f"""
 SELECT CAST(date_trunc('month', end_date) AS DATE) AS end_month, subscription_type, count(*) AS churned_users
-FROM {CUR_LISTENERS} WHERE end_date IS NOT NULL GROUP BY ALL
+FROM {cur("listeners", "end_date", "subscription_type")} WHERE end_date IS NOT NULL GROUP BY ALL
 """
 
 
@@ -177,7 +177,7 @@ def silver_tracks_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_band_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listening time per track duration band."""
-    plays = current(spark, data_dir, "plays").select("track_id", "listen_duration")
+    plays = current(spark, data_dir, "plays", ["track_id", "listen_duration"]).select("track_id", "listen_duration")
     per_track = plays.groupBy("track_id").agg(F.count(F.lit(1)).alias("_plays"), _sum_or_null("listen_duration").alias("_secs"))
     bands = silver_tracks_frame(spark, data_dir).select("track_id", "durationFlag")
     j = per_track.join(bands, "track_id")
@@ -192,16 +192,16 @@ WITH t AS (
   FROM {CUR_TRACKS})
 SELECT t.durationFlag, count(DISTINCT p.track_id) AS track_count, count(*) AS play_count,
        CAST(sum(p.listen_duration) AS BIGINT) AS listen_seconds
-FROM {CUR_PLAYS} p JOIN t ON p.track_id = t.track_id GROUP BY t.durationFlag
+FROM {cur("plays", "track_id", "listen_duration")} p JOIN t ON p.track_id = t.track_id GROUP BY t.durationFlag
 """
 
 
 def genre_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's share of a month's plays, via the track's current artist."""
-    plays = current(spark, data_dir, "plays").where(F.col("stream_timestamp").isNotNull())
+    plays = current(spark, data_dir, "plays", ["track_id"]).where(F.col("stream_timestamp").isNotNull())
     per = plays.groupBy(F.trunc("stream_timestamp", "month").alias("play_month"), "track_id").agg(F.count(F.lit(1)).alias("_n"))
-    tracks = current(spark, data_dir, "tracks").select("track_id", "artist_id")
-    artists = current(spark, data_dir, "artists").select("artist_id", "genre")
+    tracks = current(spark, data_dir, "tracks", ["artist_id"]).select("track_id", "artist_id")
+    artists = current(spark, data_dir, "artists", ["genre"]).select("artist_id", "genre")
     j = per.join(tracks, "track_id").join(artists, "artist_id")
     g = j.groupBy("play_month", "genre").agg(F.sum("_n").alias("play_count"))
     month_total = F.sum("play_count").over(Window.partitionBy("play_month"))
@@ -211,7 +211,7 @@ def genre_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 GENRE_SHARE_MONTHLY_SQL = f"""
 WITH j AS (
   SELECT CAST(date_trunc('month', p.stream_timestamp) AS DATE) AS play_month, a.genre
-  FROM {CUR_PLAYS} p JOIN {CUR_TRACKS} t ON p.track_id = t.track_id JOIN {CUR_ARTISTS} a ON t.artist_id = a.artist_id
+  FROM {cur("plays", "track_id")} p JOIN {cur("tracks", "artist_id")} t ON p.track_id = t.track_id JOIN {cur("artists", "genre")} a ON t.artist_id = a.artist_id
   WHERE p.stream_timestamp IS NOT NULL)
 SELECT play_month, genre, play_count, play_count / sum(play_count) OVER (PARTITION BY play_month) AS share
 FROM (SELECT play_month, genre, count(*) AS play_count FROM j GROUP BY ALL)
@@ -220,8 +220,8 @@ FROM (SELECT play_month, genre, count(*) AS play_count FROM j GROUP BY ALL)
 
 def top_tracks_per_country(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The most played tracks among each country's listeners."""
-    plays = current(spark, data_dir, "plays").where(F.col("track_id").isNotNull()).select("user_id", "track_id")
-    users = current(spark, data_dir, "listeners").select("user_id", "country")
+    plays = current(spark, data_dir, "plays", ["user_id", "track_id"]).where(F.col("track_id").isNotNull()).select("user_id", "track_id")
+    users = current(spark, data_dir, "listeners", ["country"]).select("user_id", "country")
     g = plays.join(users, "user_id").groupBy("country", "track_id").agg(F.count(F.lit(1)).alias("play_count"))
     w = Window.partitionBy("country").orderBy(F.col("play_count").desc(), F.col("track_id"))
     return g.withColumn("track_rank", F.row_number().over(w)).where(F.col("track_rank") <= top).select(
@@ -232,7 +232,7 @@ def top_tracks_per_country(spark: SparkSession, data_dir: str, top: int = 5) ->
 TOP_TRACKS_PER_COUNTRY_SQL = f"""
 WITH g AS (
   SELECT u.country, p.track_id, count(*) AS play_count
-  FROM {CUR_PLAYS} p JOIN {CUR_LISTENERS} u ON p.user_id = u.user_id
+  FROM {cur("plays", "user_id", "track_id")} p JOIN {cur("listeners", "country")} u ON p.user_id = u.user_id
   WHERE p.track_id IS NOT NULL GROUP BY ALL)
 SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY play_count DESC, track_id) AS INTEGER) AS track_rank,
        track_id, play_count

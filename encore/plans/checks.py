@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.time import as_watermark_ts
 from encore.operators.conform import HASH, conform
-from encore.plans.common import CUR_ARTISTS, CUR_LISTENERS, CUR_PLAYS, CUR_TRACKS, current
+from encore.plans.common import CUR_LISTENERS, CUR_PLAYS, cur, current
 from encore.sources.landing import read_table
 from encore.tables import ALLOWED_PLANS, EXTRACTED_AT, KEYED_SOURCES, SPECS, TRACKS
 
@@ -67,7 +67,7 @@ def recent_update_counts(spark: SparkSession, data_dir: str, now: str = "2026-01
     """Current rows per source table whose watermark is within a day before ``now`` or later."""
     since = F.lit(now).cast("timestamp_ntz") - F.expr("INTERVAL 1 DAY")
     frames = [
-        current(spark, data_dir, n).agg(F.count_if(_wm(n) >= since).alias("recent_updates")).select(
+        current(spark, data_dir, n, []).agg(F.count_if(_wm(n) >= since).alias("recent_updates")).select(
             F.lit(n).alias("table_name"), "recent_updates"
         )
         for n in KEYED_SOURCES
@@ -76,10 +76,10 @@ def recent_update_counts(spark: SparkSession, data_dir: str, now: str = "2026-01
 
 
 RECENT_UPDATE_COUNTS_SQL = f"""
-SELECT 'listeners' AS table_name, count(*) FILTER (WHERE updated_at >= TIMESTAMP '2025-12-31 00:00:00') AS recent_updates FROM {CUR_LISTENERS}
-UNION ALL SELECT 'artists', count(*) FILTER (WHERE updated_at >= TIMESTAMP '2025-12-31 00:00:00') FROM {CUR_ARTISTS}
-UNION ALL SELECT 'tracks', count(*) FILTER (WHERE updated_at >= TIMESTAMP '2025-12-31 00:00:00') FROM {CUR_TRACKS}
-UNION ALL SELECT 'plays', count(*) FILTER (WHERE stream_timestamp >= TIMESTAMP '2025-12-31 00:00:00') FROM {CUR_PLAYS}
+SELECT 'listeners' AS table_name, count(*) FILTER (WHERE updated_at >= TIMESTAMP '2025-12-31 00:00:00') AS recent_updates FROM {cur("listeners")}
+UNION ALL SELECT 'artists', count(*) FILTER (WHERE updated_at >= TIMESTAMP '2025-12-31 00:00:00') FROM {cur("artists")}
+UNION ALL SELECT 'tracks', count(*) FILTER (WHERE updated_at >= TIMESTAMP '2025-12-31 00:00:00') FROM {cur("tracks")}
+UNION ALL SELECT 'plays', count(*) FILTER (WHERE stream_timestamp >= TIMESTAMP '2025-12-31 00:00:00') FROM {cur("plays")}
 """
 
 
@@ -107,17 +107,17 @@ def change_counts(spark: SparkSession, data_dir: str, since: str = "2025-12-01 0
     cols = []
     # Four one-row aggregates side by side; each is a scalar, so they are
     # gathered as scalar subqueries rather than joined.
-    values = {n: current(spark, data_dir, n).agg(F.count_if(_wm(n) > s)).collect()[0][0] for n in KEYED_SOURCES}
+    values = {n: current(spark, data_dir, n, []).agg(F.count_if(_wm(n) > s)).collect()[0][0] for n in KEYED_SOURCES}
     for n in KEYED_SOURCES:
         cols.append(F.lit(values[n]).cast("bigint").alias(f"{n}_changed"))
     return spark.range(1).select(*cols)
 
 
 CHANGE_COUNTS_SQL = f"""
-SELECT (SELECT count(*) FROM {CUR_LISTENERS} WHERE updated_at > TIMESTAMP '2025-12-01 00:00:00') AS listeners_changed,
-       (SELECT count(*) FROM {CUR_ARTISTS} WHERE updated_at > TIMESTAMP '2025-12-01 00:00:00') AS artists_changed,
-       (SELECT count(*) FROM {CUR_TRACKS} WHERE updated_at > TIMESTAMP '2025-12-01 00:00:00') AS tracks_changed,
-       (SELECT count(*) FROM {CUR_PLAYS} WHERE stream_timestamp > TIMESTAMP '2025-12-01 00:00:00') AS plays_changed
+SELECT (SELECT count(*) FROM {cur("listeners")} WHERE updated_at > TIMESTAMP '2025-12-01 00:00:00') AS listeners_changed,
+       (SELECT count(*) FROM {cur("artists")} WHERE updated_at > TIMESTAMP '2025-12-01 00:00:00') AS artists_changed,
+       (SELECT count(*) FROM {cur("tracks")} WHERE updated_at > TIMESTAMP '2025-12-01 00:00:00') AS tracks_changed,
+       (SELECT count(*) FROM {cur("plays")} WHERE stream_timestamp > TIMESTAMP '2025-12-01 00:00:00') AS plays_changed
 """
 
 
@@ -136,7 +136,7 @@ def required_column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each plan value among current listeners and flag values off the list."""
-    users = current(spark, data_dir, "listeners")
+    users = current(spark, data_dir, "listeners", ["subscription_type"])
     return users.groupBy("subscription_type").agg(F.count(F.lit(1)).alias("user_count")).withColumn(
         "allowed", F.coalesce(F.col("subscription_type").isin(*ALLOWED_PLANS), F.lit(False))
     )
@@ -144,14 +144,14 @@ def subscription_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUBSCRIPTION_DOMAIN_CHECK_SQL = f"""
 SELECT subscription_type, count(*) AS user_count, coalesce(subscription_type IN ('Free', 'Premium', 'Family'), false) AS allowed
-FROM {CUR_LISTENERS} GROUP BY subscription_type
+FROM {cur("listeners", "subscription_type")} GROUP BY subscription_type
 """
 
 
 def orphan_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current tracks whose artist is missing; a NULL artist counts."""
-    tracks = current(spark, data_dir, "tracks").select("artist_id")
-    artists = current(spark, data_dir, "artists").select(F.col("artist_id").alias("_a"), F.lit(True).alias("_hit"))
+    tracks = current(spark, data_dir, "tracks", ["artist_id"]).select("artist_id")
+    artists = current(spark, data_dir, "artists", []).select(F.col("artist_id").alias("_a"), F.lit(True).alias("_hit"))
     j = tracks.join(artists, tracks["artist_id"] == artists["_a"], "left")
     return j.agg(
         F.count_if(F.col("_hit").isNull()).alias("orphan_tracks"), F.count_if(F.col("artist_id").isNull()).alias("null_artist")
@@ -160,7 +160,7 @@ def orphan_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORPHAN_TRACKS_SQL = f"""
 SELECT count(*) FILTER (WHERE a.artist_id IS NULL) AS orphan_tracks, count(*) FILTER (WHERE t.artist_id IS NULL) AS null_artist
-FROM {CUR_TRACKS} t LEFT JOIN {CUR_ARTISTS} a ON t.artist_id = a.artist_id
+FROM {cur("tracks", "artist_id")} t LEFT JOIN {cur("artists")} a ON t.artist_id = a.artist_id
 """
 
 
@@ -176,10 +176,10 @@ def _ref_counts(child: DataFrame, ref: str, parent_keys: DataFrame, relation: st
 
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL and dangling references for every foreign key of the star schema."""
-    plays = current(spark, data_dir, "plays")
-    tracks = current(spark, data_dir, "tracks")
-    users = current(spark, data_dir, "listeners").select("user_id")
-    artists = current(spark, data_dir, "artists").select("artist_id")
+    plays = current(spark, data_dir, "plays", ["user_id", "track_id", "date_key"])
+    tracks = current(spark, data_dir, "tracks", ["artist_id"])
+    users = current(spark, data_dir, "listeners", []).select("user_id")
+    artists = current(spark, data_dir, "artists", []).select("artist_id")
     cal = read_table(spark, data_dir, "calendar_days").select("date_key")
     return _union(
         [
@@ -192,7 +192,7 @@ def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFram
 
 
 REFERENTIAL_INTEGRITY_REPORT_SQL = f"""
-WITH p AS {CUR_PLAYS}, t AS {CUR_TRACKS}, u AS {CUR_LISTENERS}, a AS {CUR_ARTISTS},
+WITH p AS {cur("plays", "user_id", "track_id", "date_key")}, t AS {cur("tracks", "artist_id")}, u AS {cur("listeners")}, a AS {cur("artists")},
      c AS (SELECT DISTINCT date_key FROM calendar_days)
 SELECT 'plays.user_id->listeners' AS relation, count(*) AS child_rows, count(*) FILTER (WHERE p.user_id IS NULL) AS null_refs,
        count(*) FILTER (WHERE p.user_id IS NOT NULL AND p.user_id NOT IN (SELECT user_id FROM u)) AS dangling_refs FROM p
@@ -256,14 +256,14 @@ def new_keys_above(spark: SparkSession, data_dir: str, before: str = "2025-01-01
     tracks = read_table(spark, data_dir, "tracks")
     if n is None:
         n = tracks.where(F.col("updated_at") < F.lit(before).cast("timestamp_ntz")).agg(F.max("track_id")).collect()[0][0]
-    cur = current(spark, data_dir, "tracks")
+    rows = current(spark, data_dir, "tracks", ["track_name", "artist_id"])
     if n is not None:
-        cur = cur.where(F.col("track_id") > F.lit(n))
-    return cur.select("track_id", "track_name", "artist_id", "updated_at")
+        rows = rows.where(F.col("track_id") > F.lit(n))
+    return rows.select("track_id", "track_name", "artist_id", "updated_at")
 
 
 NEW_KEYS_ABOVE_SQL = f"""
-SELECT track_id, track_name, artist_id, updated_at FROM {CUR_TRACKS}
+SELECT track_id, track_name, artist_id, updated_at FROM {cur("tracks", "track_name", "artist_id")}
 WHERE track_id > (SELECT max(track_id) FROM tracks WHERE updated_at < TIMESTAMP '2025-01-01 00:00:00')
 """
 

@@ -2,31 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators.current import current_rows
 from encore.sources.landing import read_table
-from encore.tables import SPECS
+from encore.tables import EXTRACTED_AT, SPECS
+
+
+def _kept(name: str, columns: Sequence[str] | None) -> list[str]:
+    spec = SPECS[name]
+    if columns is None:
+        return [*spec.columns, EXTRACTED_AT]
+    need = {spec.key, spec.watermark, EXTRACTED_AT, *columns}
+    return [c for c in [*spec.columns, EXTRACTED_AT] if c in need]
 
 
-def current(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Per key, the landed row with the latest watermark, then latest extract."""
-    return current_rows(read_table(spark, data_dir, name), SPECS[name])
+def current(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per key, the landed row with the latest watermark, then latest extract.
+
+    ``columns`` limits the row to what the caller needs (plus key, watermark
+    and extract time), so the scan reads and the shuffle moves only those.
+    Rows that tie on watermark and extract are identical, so the pruning does
+    not change which values are returned.
+    """
+    df = read_table(spark, data_dir, name).select(*_kept(name, columns))
+    return current_rows(df, SPECS[name])
 
 
 # DuckDB spelling of the same choice, used by the reference SQL of the jobs.
-def current_sql(name: str) -> str:
+def current_sql(name: str, columns: Sequence[str] | None = None) -> str:
     spec = SPECS[name]
+    kept = _kept(name, columns)
     wm = f"CAST({spec.watermark} AS TIMESTAMP)" if spec.watermark_is_date else spec.watermark
-    # Remaining ties are broken by the other columns, greatest first with NULL
-    # lowest, as the Spark side does.
-    rest = ", ".join(f"{c} DESC NULLS LAST" for c in spec.columns if c != spec.key)
+    # Remaining ties are broken by the other kept columns, greatest first with
+    # NULL lowest, as the Spark side does.
+    rest = ", ".join(f"{c} DESC NULLS LAST" for c in kept if c not in (spec.key, EXTRACTED_AT))
     return (
-        f"(SELECT * FROM {name} QUALIFY row_number() OVER (PARTITION BY {spec.key} "
+        f"(SELECT {', '.join(kept)} FROM {name} QUALIFY row_number() OVER (PARTITION BY {spec.key} "
         f"ORDER BY {wm} DESC NULLS LAST, extracted_at DESC, {rest}) = 1)"
     )
 
 
+def cur(name: str, *columns: str) -> str:
+    return current_sql(name, columns)
+
+
 CUR_PLAYS = current_sql("plays")
 CUR_LISTENERS = current_sql("listeners")
 CUR_TRACKS = current_sql("tracks")

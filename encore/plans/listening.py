@@ -18,7 +18,8 @@ SESSION_GAP_SECONDS = 30 * 60
 
 def listener_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Listening sessions per listener; a gap over 30 minutes opens a new one."""
-    plays = current(spark, data_dir, "plays").where(F.col("user_id").isNotNull() & F.col("stream_timestamp").isNotNull())
+    plays = current(spark, data_dir, "plays", ["user_id", "track_id", "listen_duration"])
+    plays = plays.where(F.col("user_id").isNotNull() & F.col("stream_timestamp").isNotNull())
     s = session_starts(plays, "user_id", "stream_timestamp", "stream_id", gap_seconds)
     return s.groupBy("user_id", "session_start").agg(
         F.max("stream_timestamp").alias("session_end"),
@@ -31,7 +32,7 @@ def listener_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SES
 def daily_play_anomalies(spark: SparkSession, data_dir: str, window_days: int = 28, threshold: float = 3.0) -> DataFrame:
     """Days whose play count departs from the preceding four weeks by more
     than three sample standard deviations."""
-    plays = current(spark, data_dir, "plays").where(F.col("stream_timestamp").isNotNull())
+    plays = current(spark, data_dir, "plays", []).where(F.col("stream_timestamp").isNotNull())
     per_day = plays.groupBy(F.to_date("stream_timestamp").alias("play_date")).agg(F.count(F.lit(1)).alias("play_count"))
     days = per_day.agg(F.min("play_date").alias("a"), F.max("play_date").alias("b")).select(
         F.explode(F.sequence("a", "b")).alias("play_date")
@@ -55,7 +56,8 @@ def daily_play_anomalies(spark: SparkSession, data_dir: str, window_days: int =
 
 def plays_by_plan_at_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per month by the plan the listener held when the play happened."""
-    plays = current(spark, data_dir, "plays").where(F.col("user_id").isNotNull() & F.col("stream_timestamp").isNotNull())
+    plays = current(spark, data_dir, "plays", ["user_id", "listen_duration"])
+    plays = plays.where(F.col("user_id").isNotNull() & F.col("stream_timestamp").isNotNull())
     users = read_table(spark, data_dir, "listeners").where(F.col("updated_at").isNotNull())
     versions = latest_per_key(users, ["user_id", "updated_at"], [F.col(EXTRACTED_AT)])
     w = Window.partitionBy("user_id").orderBy("updated_at")
@@ -75,9 +77,9 @@ def plays_by_plan_at_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PLAYS_BY_PLAN_AT_PLAY_TIME_SQL = """
-WITH p AS (SELECT * FROM plays QUALIFY row_number() OVER (PARTITION BY stream_id ORDER BY stream_timestamp DESC NULLS LAST,
-             extracted_at DESC, user_id DESC NULLS LAST, track_id DESC NULLS LAST, date_key DESC NULLS LAST,
-             listen_duration DESC NULLS LAST, device_type DESC NULLS LAST) = 1),
+WITH p AS (SELECT stream_id, user_id, listen_duration, stream_timestamp, extracted_at FROM plays
+           QUALIFY row_number() OVER (PARTITION BY stream_id ORDER BY stream_timestamp DESC NULLS LAST,
+             extracted_at DESC, user_id DESC NULLS LAST, listen_duration DESC NULLS LAST) = 1),
 v AS (SELECT user_id, updated_at, subscription_type FROM listeners WHERE updated_at IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY user_id, updated_at ORDER BY extracted_at DESC, user_name DESC NULLS LAST,
         country DESC NULLS LAST, subscription_type DESC NULLS LAST, start_date DESC NULLS LAST, end_date DESC NULLS LAST) = 1)
@@ -91,13 +93,13 @@ FROM p WHERE p.user_id IS NOT NULL AND p.stream_timestamp IS NOT NULL GROUP BY A
 
 def approx_distinct_listeners_per_track(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct listeners per track (HyperLogLog++)."""
-    plays = current(spark, data_dir, "plays").where(F.col("track_id").isNotNull() & F.col("user_id").isNotNull())
+    plays = current(spark, data_dir, "plays", ["track_id", "user_id"]).where(F.col("track_id").isNotNull() & F.col("user_id").isNotNull())
     return plays.groupBy("track_id").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_listeners"))
 
 
 def listen_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of listen time per device."""
-    plays = current(spark, data_dir, "plays").where(F.col("listen_duration").isNotNull())
+    plays = current(spark, data_dir, "plays", ["device_type", "listen_duration"]).where(F.col("listen_duration").isNotNull())
     q = F.percentile_approx("listen_duration", [0.5, 0.9, 0.99], accuracy)
     g = plays.groupBy("device_type").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return g.select("device_type", "n", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
@@ -106,7 +108,7 @@ def listen_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 def heavy_hitter_tracks(spark: SparkSession, data_dir: str, share: float = 0.01, counters: int = 2000) -> DataFrame:
     """Tracks with at least 1% of all plays, with estimated play counts, from
     one bounded-memory Misra-Gries pass."""
-    plays = current(spark, data_dir, "plays").where(F.col("track_id").isNotNull()).select("track_id")
+    plays = current(spark, data_dir, "plays", ["track_id"]).where(F.col("track_id").isNotNull()).select("track_id")
     n = plays.count()
     est = heavy_hitters(plays, "track_id", counters)
     # Estimates undercount by at most n / (counters + 1); report with half of
@@ -116,9 +118,9 @@ def heavy_hitter_tracks(spark: SparkSession, data_dir: str, share: float = 0.01,
 
 
 LISTENER_SESSIONS_SQL = """
-WITH p AS (SELECT * FROM plays QUALIFY row_number() OVER (PARTITION BY stream_id ORDER BY stream_timestamp DESC NULLS LAST,
-             extracted_at DESC, user_id DESC NULLS LAST, track_id DESC NULLS LAST, date_key DESC NULLS LAST,
-             listen_duration DESC NULLS LAST, device_type DESC NULLS LAST) = 1),
+WITH p AS (SELECT stream_id, user_id, track_id, listen_duration, stream_timestamp, extracted_at FROM plays
+           QUALIFY row_number() OVER (PARTITION BY stream_id ORDER BY stream_timestamp DESC NULLS LAST,
+             extracted_at DESC, user_id DESC NULLS LAST, track_id DESC NULLS LAST, listen_duration DESC NULLS LAST) = 1),
 q AS (SELECT * FROM p WHERE user_id IS NOT NULL AND stream_timestamp IS NOT NULL),
 f AS (SELECT *, CASE WHEN lag(stream_timestamp) OVER w IS NULL OR stream_timestamp - lag(stream_timestamp) OVER w > INTERVAL 30 MINUTE
                 THEN 1 ELSE 0 END AS n

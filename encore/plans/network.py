@@ -18,8 +18,8 @@ MAX_GAP_SECONDS = 30 * 60
 
 
 def transition_edges(spark: SparkSession, data_dir: str, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
-    plays = current(spark, data_dir, "plays").where(F.col("user_id").isNotNull() & F.col("stream_timestamp").isNotNull())
-    tracks = current(spark, data_dir, "tracks").where(F.col("artist_id").isNotNull()).select("track_id", "artist_id")
+    plays = current(spark, data_dir, "plays", ["user_id", "track_id"]).where(F.col("user_id").isNotNull() & F.col("stream_timestamp").isNotNull())
+    tracks = current(spark, data_dir, "tracks", ["artist_id"]).where(F.col("artist_id").isNotNull()).select("track_id", "artist_id")
     p = plays.select("user_id", "stream_id", "stream_timestamp", "track_id").join(tracks, "track_id")
     d = with_previous(p, "user_id", "stream_timestamp", "stream_id", ["artist_id"])
     gap = F.unix_seconds(F.col("stream_timestamp").cast("timestamp")) - F.unix_seconds(F.col("_prev.stream_timestamp").cast("timestamp"))
