@@ -26,9 +26,12 @@ def most_active_listeners(spark: SparkSession, data_dir: str, top: int = 10) ->
     """Top listener groups by plays, grouped by name, country and plan."""
     plays = current(spark, data_dir, "plays", ["user_id", "listen_duration"])
     users = current(spark, data_dir, "listeners", ["user_name", "country", "subscription_type"])
-    j = plays.select("user_id", "listen_duration").join(users.select("user_id", "user_name", "country", "subscription_type"), "user_id")
+    # Aggregate per listener before the join: a listener with a large share of
+    # the plays reaches the join as one row.
+    per_user = plays.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"), _sum_or_null("listen_duration").alias("_s"))
+    j = per_user.join(users.select("user_id", "user_name", "country", "subscription_type"), "user_id")
     g = j.groupBy("user_name", "country", "subscription_type").agg(
-        F.count(F.lit(1)).alias("total_streams"), _sum_or_null("listen_duration").alias("total_listen_seconds")
+        F.sum("_n").alias("total_streams"), F.sum("_s").alias("total_listen_seconds")
     )
     return g.orderBy(F.col("total_streams").desc(), "user_name", "country", "subscription_type").limit(top)
 
@@ -47,11 +50,13 @@ def most_popular_artists(spark: SparkSession, data_dir: str, top: int = 10) -> D
     """Top artist groups by plays of their tracks, with distinct track counts."""
     artists = current(spark, data_dir, "artists", ["artist_name", "genre", "country"]).select("artist_id", "artist_name", "genre", "country")
     tracks = current(spark, data_dir, "tracks", ["artist_id"]).select("track_id", "artist_id")
-    plays = current(spark, data_dir, "plays", ["track_id"]).select(F.col("track_id").alias("p_track_id"), F.col("stream_id"))
+    plays = current(spark, data_dir, "plays", ["track_id"])
+    # Plays per track first: the most played track reaches the join as one row.
+    per_track = plays.groupBy(F.col("track_id").alias("p_track_id")).agg(F.count(F.lit(1)).alias("_n"))
     at = artists.join(tracks, "artist_id")
-    j = at.join(plays, at["track_id"] == plays["p_track_id"], "left")
+    j = at.join(per_track, at["track_id"] == per_track["p_track_id"], "left")
     g = j.groupBy("artist_name", "genre", "country").agg(
-        F.count_distinct("track_id").alias("track_count"), F.count("stream_id").alias("stream_count")
+        F.count_distinct("track_id").alias("track_count"), F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("stream_count")
     )
     return g.orderBy(F.col("stream_count").desc(), "artist_name", "genre", "country").limit(top)
 
@@ -222,7 +227,8 @@ def top_tracks_per_country(spark: SparkSession, data_dir: str, top: int = 5) ->
     """The most played tracks among each country's listeners."""
     plays = current(spark, data_dir, "plays", ["user_id", "track_id"]).where(F.col("track_id").isNotNull()).select("user_id", "track_id")
     users = current(spark, data_dir, "listeners", ["country"]).select("user_id", "country")
-    g = plays.join(users, "user_id").groupBy("country", "track_id").agg(F.count(F.lit(1)).alias("play_count"))
+    per_pair = plays.groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("_n"))
+    g = per_pair.join(users, "user_id").groupBy("country", "track_id").agg(F.sum("_n").alias("play_count"))
     w = Window.partitionBy("country").orderBy(F.col("play_count").desc(), F.col("track_id"))
     return g.withColumn("track_rank", F.row_number().over(w)).where(F.col("track_rank") <= top).select(
         "country", "track_rank", "track_id", "play_count"

@@ -166,11 +166,13 @@ FROM {cur("tracks", "artist_id")} t LEFT JOIN {cur("artists")} a ON t.artist_id
 
 def _ref_counts(child: DataFrame, ref: str, parent_keys: DataFrame, relation: str) -> DataFrame:
     p = parent_keys.select(F.col(parent_keys.columns[0]).alias("_pk")).distinct().withColumn("_hit", F.lit(True))
-    j = child.select(ref).join(p, F.col(ref) == F.col("_pk"), "left")
+    # Child rows per reference value first, so a hot value is one row in the join.
+    per_ref = child.groupBy(ref).agg(F.count(F.lit(1)).alias("_n"))
+    j = per_ref.join(p, F.col(ref) == F.col("_pk"), "left")
     return j.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col(ref).isNull()).alias("null_refs"),
-        F.count_if(F.col(ref).isNotNull() & F.col("_hit").isNull()).alias("dangling_refs"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col(ref).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_refs"),
+        F.coalesce(F.sum(F.when(F.col(ref).isNotNull() & F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("dangling_refs"),
     ).select(F.lit(relation).alias("relation"), "child_rows", "null_refs", "dangling_refs")
 
 
