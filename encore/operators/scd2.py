@@ -137,42 +137,42 @@ def version_stats(history: DataFrame, keys: Sequence[str], now: Column) -> DataF
 
 
 def integrity_violations(history: DataFrame, silver: DataFrame, keys: Sequence[str], sk_col: str) -> DataFrame:
-    """Counts of broken history laws, one row per check.
+    """Counts of broken history laws, one row per check, as one lazy plan.
 
     'multiple_open': keys with more than one open version; 'no_open': silver
-    keys without one; 'overlap': pairs of versions of a key whose intervals
-    overlap (found between neighbours in start order, which suffices for
-    interval sets); 'duplicate_sk': surrogate keys used twice;
-    'open_mismatch': keys whose open version differs from silver.
+    keys without one; 'overlap': versions that start before an earlier
+    version of the key ends (zero exactly when no two intervals overlap);
+    'duplicate_sk': surrogate keys used twice; 'open_mismatch': keys whose
+    open version differs from silver in any silver column.
     """
     keys = list(keys)
-    silver_cols = silver.columns
     open_ = history.where(F.col(IS_CURRENT))
-    multiple_open = open_.groupBy(*keys).count().where(F.col("count") > 1).count()
-    no_open = silver.alias("s").join(open_.alias("h"), null_safe_match("s", "h", keys), "left_anti").count()
+
+    def one(name: str, count: DataFrame) -> DataFrame:
+        return count.select(F.lit(name).alias("check_name"), F.col("n").cast("bigint").alias("violations"))
+
+    multiple_open = open_.groupBy(*keys).count().agg(F.count_if(F.col("count") > 1).alias("n"))
+    no_open = silver.alias("s").join(open_.alias("h"), null_safe_match("s", "h", keys), "left_anti").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(*keys).orderBy(F.col(START), F.col(sk_col))
     running_end = F.max(F.coalesce(F.col(END), F.lit("9999-12-31 00:00:00").cast("timestamp"))).over(
         w.rowsBetween(Window.unboundedPreceding, -1)
     )
-    overlap = history.withColumn("_prev_end", running_end).where(F.col("_prev_end") > F.col(START)).count()
-    duplicate_sk = history.groupBy(sk_col).count().where(F.col("count") > 1).count()
-    data_cols = [c for c in silver_cols if c not in keys]
+    overlap = history.withColumn("_prev_end", running_end).agg(F.count_if(F.col("_prev_end") > F.col(START)).alias("n"))
+    duplicate_sk = history.groupBy(sk_col).count().agg(F.count_if(F.col("count") > 1).alias("n"))
+    data_cols = [c for c in silver.columns if c not in keys]
+    same = F.expr(" AND ".join(f"(h.`{c}` <=> s.`{c}`)" for c in data_cols) or "true")
     mism = (
         open_.alias("h")
         .join(silver.alias("s"), null_safe_match("h", "s", keys), "inner")
-        .where(~F.expr(" AND ".join(f"(h.`{c}` <=> s.`{c}`)" for c in data_cols) or "true"))
+        .where(~same)
         .select(*[F.col(f"h.{k}") for k in keys])
         .distinct()
-        .count()
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    spark = history.sparkSession
-    return spark.createDataFrame(
-        [
-            ("multiple_open", multiple_open),
-            ("no_open", no_open),
-            ("overlap", overlap),
-            ("duplicate_sk", duplicate_sk),
-            ("open_mismatch", mism),
-        ],
-        "check_name string, violations bigint",
+    return (
+        one("multiple_open", multiple_open)
+        .unionByName(one("no_open", no_open))
+        .unionByName(one("overlap", overlap))
+        .unionByName(one("duplicate_sk", duplicate_sk))
+        .unionByName(one("open_mismatch", mism))
     )

@@ -74,7 +74,13 @@ def build_history(changes: DataFrame, spec: TableSpec) -> DataFrame:
     return scd2.scd2_apply(empty, changes, [spec.key], sk)
 
 
-def replay_history(spark: SparkSession, data_dir: str, spec: TableSpec, work_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+def replay_history(
+    spark: SparkSession,
+    data_dir: str,
+    spec: TableSpec,
+    work_dir: str | None = None,
+    track_history: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """Replay a table's extracts into silver and history tables.
 
     The history table is created from the silver schema if absent and the
@@ -82,8 +88,7 @@ def replay_history(spark: SparkSession, data_dir: str, spec: TableSpec, work_dir
     both read back from storage.
     """
     work = work_dir or new_work_dir(spark, f"history-{spec.name}")
-    track_history = None
-    if spec.name == "plays":
+    if spec.name == "plays" and track_history is None:
         track_history, _ = replay_history(spark, data_dir, TRACKS, work)
     landed = read_table(spark, data_dir, spec.name)
     silver, changes = replay_changes(landed, spec, track_history)
@@ -160,7 +165,8 @@ def _all_histories(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFr
     work = new_work_dir(spark, "histories")
     out = {}
     for spec in (LISTENERS, ARTISTS, TRACKS, PLAYS):
-        out[spec.name] = replay_history(spark, data_dir, spec, f"{work}/{spec.name}")
+        tracks = out["tracks"][0] if spec.name == "plays" else None
+        out[spec.name] = replay_history(spark, data_dir, spec, f"{work}/{spec.name}", tracks)
     return out
 
 
@@ -258,8 +264,8 @@ def plan_change_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays whose stored artist differs from their track's current artist."""
     work = new_work_dir(spark, "drift")
-    plays_h, _ = replay_history(spark, data_dir, PLAYS, work)
-    _, tracks_silver = replay_history(spark, data_dir, TRACKS, f"{work}/tracks")
+    tracks_h, tracks_silver = replay_history(spark, data_dir, TRACKS, f"{work}/tracks")
+    plays_h, _ = replay_history(spark, data_dir, PLAYS, work, tracks_h)
     p = scd2.current_versions(plays_h).select("track_id", F.col("artist_id").alias("stored_artist_id")).alias("p")
     t = tracks_silver.select("track_id", F.col("artist_id").alias("current_artist_id")).alias("t")
     j = p.join(t, F.col("p.track_id") == F.col("t.track_id"), "inner").where(~F.col("stored_artist_id").eqNullSafe(F.col("current_artist_id")))

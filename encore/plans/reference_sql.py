@@ -126,3 +126,18 @@ p AS (SELECT user_id, pid, any_value(subscription_type) AS subscription_type, mi
 SELECT user_id, subscription_type, valid_from, valid_to, version_count FROM p
 WHERE user_id IN (SELECT user_id FROM p GROUP BY user_id HAVING count(*) >= 2)
 """
+
+
+LISTENING_BUSINESS_VIEW_SQL = f"""
+SELECT f.stream_id, f.listen_duration, u.user_id, u.user_name, t.track_id, t.track_name
+FROM ({SILVER_PLAYS_SQL}) f
+LEFT JOIN ({SILVER_LISTENERS_SQL}) u ON f.user_id = u.user_id
+LEFT JOIN ({SILVER_TRACKS_SQL}) t ON f.track_id = t.track_id
+"""
+
+CONFIGURED_STAR_VIEW_SQL = f"""
+SELECT f.stream_id, f.device_type, t.track_name, t.durationFlag, a.artist_name, a.genre
+FROM ({SILVER_PLAYS_SQL}) f
+LEFT JOIN ({SILVER_TRACKS_SQL}) t ON f.track_id = t.track_id
+LEFT JOIN ({SILVER_ARTISTS_SQL}) a ON t.artist_id = a.artist_id
+"""
