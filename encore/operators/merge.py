@@ -15,6 +15,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest number of keys shipped to every task as a broadcast; the count is
+# measured before the plan is chosen.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def small_side(df: DataFrame, limit: int) -> DataFrame | None:
+    """``broadcast(df)`` when it has at most ``limit`` rows, else None.
+
+    The row count is measured first, so a broadcast never grows with the
+    table beyond the limit; callers fall back to a shuffle plan otherwise.
+    """
+    if limit <= 0:
+        return None
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else None
+
+
 class KeyClashError(ValueError):
     """A batch meant for insertion carries keys that already exist."""
 
@@ -76,6 +93,7 @@ def upsert_in_order(
     keys: Sequence[str],
     compare: Sequence[str],
     clock_col: str = "ingested_at",
+    broadcast_limit: int = BROADCAST_KEY_LIMIT,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply several pending extracts at once, each with its own clock.
 
@@ -91,6 +109,15 @@ def upsert_in_order(
     row per pending extract, so its size does not grow with the table.
     """
     keys = list(keys)
+    untouched = None
+    small = small_side(batch.select(*keys).distinct(), broadcast_limit)
+    if small is not None:
+        # Few keys changed: split the target map-side against the broadcast key
+        # set, so untouched rows are passed through without a shuffle.
+        k = small.alias("k")
+        t = target.alias("t")
+        untouched = t.join(k, null_safe_match("t", "k", keys), "left_anti").select(*target.columns)
+        target = t.join(k, null_safe_match("t", "k", keys), "left_semi").select(*target.columns)
     u = target.select(*target.columns).withColumn("_src", F.lit(0)).unionByName(
         batch.select(*target.columns).withColumn("_src", F.lit(1))
     )
@@ -102,7 +129,10 @@ def upsert_in_order(
     changes = kept.where(F.col("_chg")).drop("_src", "_chg")
     last = Window.partitionBy(*keys).orderBy(F.col("_src").desc(), F.col(clock_col).desc())
     state = kept.withColumn("_rn", F.row_number().over(last)).where(F.col("_rn") == 1).drop("_rn", "_src", "_chg")
-    return state.select(*target.columns), changes.select(*target.columns)
+    state = state.select(*target.columns)
+    if untouched is not None:
+        state = untouched.unionByName(state)
+    return state, changes.select(*target.columns)
 
 
 def bulk_insert_checked(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

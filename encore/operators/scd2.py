@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
 from encore.operators.keys import assign_dense_ids
-from encore.operators.merge import null_safe_match
+from encore.operators.merge import BROADCAST_KEY_LIMIT, null_safe_match, small_side
 
 IS_CURRENT = "is_current"
 START = "active_start_date_time"
@@ -43,6 +43,7 @@ def scd2_apply(
     keys: Sequence[str],
     sk_col: str,
     start_col: str = "ingested_at",
+    broadcast_limit: int = BROADCAST_KEY_LIMIT,
 ) -> DataFrame:
     """Append new versions and expire the versions they replace, in one plan.
 
@@ -65,6 +66,8 @@ def scd2_apply(
         .withColumn(IS_CURRENT, F.col(END).isNull())
     )
     first = changes.groupBy(*keys).agg(F.min(start).alias("_first"))
+    # Few changed keys: broadcast them so open versions are matched map-side.
+    first = small_side(first, broadcast_limit) or first
 
     closed = history.where(~F.col(IS_CURRENT))
     open_ = history.where(F.col(IS_CURRENT)).alias("h")
