@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Largest number of keys shipped to every task as a broadcast; the count is
 # measured before the plan is chosen.
-BROADCAST_KEY_LIMIT = 2_000_000
+BROADCAST_KEY_LIMIT = 1_000_000
 
 
 def small_side(df: DataFrame, limit: int) -> DataFrame | None:
@@ -110,7 +110,8 @@ def upsert_in_order(
     """
     keys = list(keys)
     untouched = None
-    small = small_side(batch.select(*keys).distinct(), broadcast_limit)
+    # Nothing to pass through when the target is empty, as in a backfill.
+    small = None if target.isEmpty() else small_side(batch.select(*keys).distinct(), broadcast_limit)
     if small is not None:
         # Few keys changed: split the target map-side against the broadcast key
         # set, so untouched rows are passed through without a shuffle.

@@ -67,7 +67,8 @@ def scd2_apply(
     )
     first = changes.groupBy(*keys).agg(F.min(start).alias("_first"))
     # Few changed keys: broadcast them so open versions are matched map-side.
-    first = small_side(first, broadcast_limit) or first
+    if not history.isEmpty():
+        first = small_side(first, broadcast_limit) or first
 
     closed = history.where(~F.col(IS_CURRENT))
     open_ = history.where(F.col(IS_CURRENT)).alias("h")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import scd2
 from encore.operators.asof import join_intervals
+from encore.operators.current import latest_per_key
 from encore.operators.conform import HASH, INGESTED_AT, choose_per_key, compare_columns, conform, silver_columns
 from encore.operators.merge import upsert_in_order
 from encore.sources.landing import read_table
@@ -91,12 +92,14 @@ def replay_history(
     if spec.name == "plays" and track_history is None:
         track_history, _ = replay_history(spark, data_dir, TRACKS, work)
     landed = read_table(spark, data_dir, spec.name)
-    silver, changes = replay_changes(landed, spec, track_history)
-    silver_table = SnapshotTable(spark, f"{work}/silver/{spec.name}")
-    silver_table.commit(silver)
+    _, changes = replay_changes(landed, spec, track_history)
     changes_path = f"{work}/silver_changes/{spec.name}"
     changes.write.mode("overwrite").parquet(changes_path)
     changes = spark.read.parquet(changes_path)
+    # From an empty start, a key's final silver row is its last change; taking
+    # it from the written change log avoids running the replay a second time.
+    silver_table = SnapshotTable(spark, f"{work}/silver/{spec.name}")
+    silver_table.commit(latest_per_key(changes, [spec.key], [F.col(INGESTED_AT)]))
     gold = SnapshotTable(spark, f"{work}/gold/{spec.name}")
     sk = sk_column(spec)
     gold.create_if_absent(scd2.history_schema(changes.schema, sk))
