@@ -130,3 +130,17 @@ SELECT user_id, min(stream_timestamp) AS session_start, max(stream_timestamp) AS
        count(DISTINCT track_id) AS distinct_tracks, CAST(sum(listen_duration) AS BIGINT) AS listen_seconds
 FROM g GROUP BY user_id, sid
 """
+
+
+DAILY_PLAY_ANOMALIES_SQL = """
+WITH p AS (SELECT stream_id, stream_timestamp FROM plays
+           QUALIFY row_number() OVER (PARTITION BY stream_id ORDER BY stream_timestamp DESC NULLS LAST, extracted_at DESC) = 1),
+d AS (SELECT CAST(stream_timestamp AS DATE) AS play_date, count(*) AS c FROM p WHERE stream_timestamp IS NOT NULL GROUP BY 1),
+r AS (SELECT CAST(unnest(generate_series((SELECT min(play_date) FROM d), (SELECT max(play_date) FROM d), INTERVAL 1 DAY)) AS DATE) AS play_date),
+f AS (SELECT r.play_date, CAST(coalesce(d.c, 0) AS BIGINT) AS play_count FROM r LEFT JOIN d USING (play_date)),
+w AS (SELECT *, count(*) OVER win AS n, avg(play_count) OVER win AS m, stddev_samp(play_count) OVER win AS s
+      FROM f WINDOW win AS (ORDER BY play_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT play_date, play_count, CASE WHEN n = 28 THEN m END AS baseline_mean, CASE WHEN n = 28 THEN s END AS baseline_std,
+       coalesce(abs(play_count - CASE WHEN n = 28 THEN m END) > 3 * CASE WHEN n = 28 THEN s END, false) AS is_anomaly
+FROM w
+"""
