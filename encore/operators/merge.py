@@ -71,20 +71,30 @@ def merge_upsert(
     compare: Sequence[str],
     clock: Column,
     clock_col: str = "ingested_at",
+    broadcast_limit: int = BROADCAST_KEY_LIMIT,
 ) -> DataFrame:
     """Insert new keys, replace changed rows, keep equal rows with their old clock.
 
     ``batch`` holds one row per key and the target's columns except
     ``clock_col``. Nothing is deleted.
     """
+    keys = list(keys)
     cols = [c for c in target.columns if c != clock_col]
+    untouched = None
+    small = None if target.isEmpty() else small_side(batch.select(*keys).distinct(), broadcast_limit)
+    if small is not None:
+        # Few keys in the batch: untouched rows pass through map-side.
+        k, tt = small.alias("k"), target.alias("tt")
+        untouched = tt.join(k, null_safe_match("tt", "k", keys), "left_anti").select(*target.columns)
+        target = tt.join(k, null_safe_match("tt", "k", keys), "left_semi").select(*target.columns)
     t = target.withColumn("_t", F.lit(True)).alias("t")
     s = batch.select(*cols).withColumn("_s", F.lit(True)).alias("s")
     j = t.join(s, null_safe_match("t", "s", keys), "full_outer")
     take_batch = F.col("s._s").isNotNull() & (F.col("t._t").isNull() | any_differs("t", "s", compare))
     out = [F.when(take_batch, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols]
     out.append(F.when(take_batch, clock).otherwise(F.col(f"t.{clock_col}")).alias(clock_col))
-    return j.select(*out).select(*target.columns)
+    merged = j.select(*out).select(*target.columns)
+    return merged if untouched is None else untouched.unionByName(merged)
 
 
 def upsert_in_order(

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import scd2
-from encore.operators.conform import INGESTED_AT
 from encore.plans.history import sk_column
 from encore.plans.silver import silver_schema
 from encore.session import new_work_dir
 from encore.sources.landing import read_table
-from encore.sources.rescue import RESCUED, rescue
+from encore.sources.rescue import rescue
 from encore.sources.store import SnapshotTable
 from encore.tables import EXTRACTED_AT, SPECS
 
@@ -48,5 +47,3 @@ def rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     return rescue(tracks, schema, rules)
 
-
-__all__ = ["INGESTED_AT", "RESCUED"]

@@ -18,11 +18,12 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from encore.operators.conform import HASH, INGESTED_AT, choose_per_key, compare_columns, conform, silver_columns
 from encore.operators.merge import merge_upsert, upsert_in_order
+from encore.plans.common import silver_sql
 from encore.sources.bronze import land_extract
 from encore.sources.landing import read_table
 from encore.sources.store import SnapshotTable
 from encore.session import new_work_dir
-from encore.tables import CALENDAR_DAYS, EXTRACTED_AT, LISTENERS, PLAYS, SPECS, TRACKS, ARTISTS, TableSpec
+from encore.tables import ARTISTS, CALENDAR_DAYS, EXTRACTED_AT, LISTENERS, PLAYS, TRACKS, TableSpec
 
 DEFAULT_RUN_TS = "2026-01-02 00:00:00"
 
@@ -217,4 +218,10 @@ def change_classification(spark: SparkSession, data_dir: str, extract: str = "20
     return classify_changes(state, batch.drop(EXTRACTED_AT), [LISTENERS.key], compare_columns(LISTENERS))
 
 
-__all__ = ["SPECS"]
+
+# DuckDB statements of the silver loads, used by the tests.
+SILVER_LISTENERS_SQL = silver_sql("listeners")
+SILVER_ARTISTS_SQL = silver_sql("artists")
+SILVER_TRACKS_SQL = silver_sql("tracks")
+SILVER_CALENDAR_DAYS_SQL = silver_sql("calendar_days")
+SILVER_PLAYS_SQL = silver_sql("plays")

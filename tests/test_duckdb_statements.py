@@ -1,4 +1,4 @@
-"""Each job with a reference statement returns the same rows as DuckDB,
+"""Each job with a DuckDB statement of its result returns the same rows,
 on the small table copy with odd rows and at sf0.01."""
 
 import os
@@ -38,6 +38,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, name, job, sql, ordered):
+def test_matches_duckdb_statement(spark, data_root, folder, name, job, sql, ordered):
     data_dir = os.path.join(data_root, folder)
     assert_same(job(spark, data_dir), duck(data_dir, sql), ordered=ordered)

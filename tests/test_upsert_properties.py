@@ -25,13 +25,13 @@ def one_per_key_and_clock(raw):
     return list(seen.values())
 
 
-def sequential(spark, target, batch_rows):
+def sequential(spark, target, batch_rows, limit):
     """Apply the extracts one clock at a time with the single-clock merge."""
     state = target
     for clock in sorted({r[3] for r in batch_rows}):
         part = [r[:3] for r in batch_rows if r[3] == clock]
         b = spark.createDataFrame(part, "k bigint, a string, b bigint")
-        state = merge_upsert(state, b, ["k"], ["a", "b"], F.lit(clock).cast("timestamp"))
+        state = merge_upsert(state, b, ["k"], ["a", "b"], F.lit(clock).cast("timestamp"), broadcast_limit=limit)
         state = state.checkpoint()
     return sorted(map(tuple, state.collect()), key=str)
 
@@ -45,7 +45,7 @@ def test_ordered_upsert_equals_sequential_runs_and_is_idempotent(spark, start, b
     b = spark.createDataFrame(batch_rows, SCHEMA)
     state, changes = upsert_in_order(target, b, ["k"], ["a", "b"], broadcast_limit=limit)
     got = sorted(map(tuple, state.collect()), key=str)
-    assert got == sequential(spark, target, batch_rows)
+    assert got == sequential(spark, target, batch_rows, limit)
     assert len({r[0] for r in got}) == len(got)
     # An empty batch changes nothing.
     assert sorted(map(tuple, upsert_in_order(state, b.limit(0), ["k"], ["a", "b"])[0].collect()), key=str) == got
