@@ -225,3 +225,25 @@ SILVER_ARTISTS_SQL = silver_sql("artists")
 SILVER_TRACKS_SQL = silver_sql("tracks")
 SILVER_CALENDAR_DAYS_SQL = silver_sql("calendar_days")
 SILVER_PLAYS_SQL = silver_sql("plays")
+
+
+def _restart_sql() -> str:
+    from encore.plans.common import _clean_select, _hashed, _order
+
+    cols = silver_columns(LISTENERS)
+    h = _hashed("listeners", _clean_select("listeners"))
+    pick = f"QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY {_order('listeners', False)}) = 1"
+    cut = "TIMESTAMP '2025-07-01 06:00:00'"
+    differs = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in cols if c != "user_id")
+    take = f"(b.user_id IS NOT NULL AND (a.user_id IS NULL OR {differs}))"
+    out = ", ".join(f"CASE WHEN {take} THEN b.{c} ELSE a.{c} END AS {c}" for c in cols + ["hash_diff"])
+    return (
+        f"WITH h AS ({h}), "
+        f"a AS (SELECT * FROM h WHERE extracted_at <= {cut} {pick}), "
+        f"b AS (SELECT * FROM h WHERE extracted_at > {cut} {pick}) "
+        f"SELECT {out}, CASE WHEN {take} THEN TIMESTAMP '2026-01-02 00:00:00' ELSE TIMESTAMP '2025-07-01 07:00:00' END AS ingested_at "
+        "FROM a FULL OUTER JOIN b ON a.user_id = b.user_id"
+    )
+
+
+SILVER_STREAM_RESTART_SQL = _restart_sql()
