@@ -247,3 +247,23 @@ def _restart_sql() -> str:
 
 
 SILVER_STREAM_RESTART_SQL = _restart_sql()
+
+
+def _classification_sql(extract: str = "2025-07-01 06:00:00") -> str:
+    from encore.plans.common import _clean_select, _hashed, _order, history_sql
+
+    cols = [c for c in silver_columns(LISTENERS) if c != "user_id"]
+    e = f"TIMESTAMP '{extract}'"
+    differs = " OR ".join(f"b.{c} IS DISTINCT FROM s.{c}" for c in cols)
+    h = _hashed("listeners", _clean_select("listeners"))
+    return (
+        f"WITH v AS ({history_sql('listeners')}), "
+        f"s AS (SELECT * FROM v WHERE ingested_at < {e} QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ingested_at DESC) = 1), "
+        f"b AS (SELECT * FROM ({h}) WHERE extracted_at = {e} "
+        f"QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY {_order('listeners', False)}) = 1) "
+        f"SELECT b.user_id, CASE WHEN s.user_id IS NULL THEN 'insert' WHEN {differs} THEN 'update' ELSE 'unchanged' END AS change_type "
+        "FROM b LEFT JOIN s ON b.user_id = s.user_id"
+    )
+
+
+CHANGE_CLASSIFICATION_SQL = _classification_sql()
