@@ -113,3 +113,42 @@ def extract_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             report.append((table, old, None, None, old))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
+
+
+# DuckDB statements of the cursor and extraction jobs, used by the tests.
+SEED_EXTRACT_CURSORS_SQL = """
+WITH s AS (SELECT DISTINCT schema_name, table_name, TRY_CAST(trim(replace(watermark_value, 'T', ' ')) AS TIMESTAMP) AS watermark
+           FROM extract_cursors),
+c AS (SELECT DISTINCT schema_name, table_name FROM source_specs)
+SELECT coalesce(s.schema_name, c.schema_name) AS schema_name, coalesce(s.table_name, c.table_name) AS table_name,
+       CASE WHEN c.table_name IS NULL THEN s.watermark ELSE coalesce(s.watermark, TIMESTAMP '1900-01-01 00:00:00') END AS watermark
+FROM s FULL OUTER JOIN c ON s.schema_name = c.schema_name AND s.table_name = c.table_name
+"""
+
+
+def _range_sql(name: str, wm: str) -> str:
+    return (
+        f"SELECT '{name}' AS table_name, o.old AS old_watermark, coalesce(max({wm}), TIMESTAMP '1900-01-01 00:00:00') AS new_watermark, "
+        f"count(*) FILTER (WHERE {wm} > o.old AND {wm} <= (SELECT max({wm}) FROM {name})) AS rows_read "
+        f"FROM {name}, (SELECT coalesce((SELECT watermark FROM ({SEED_EXTRACT_CURSORS_SQL}) "
+        f"WHERE schema_name = 'src' AND table_name = '{name}'), TIMESTAMP '1900-01-01 00:00:00') AS old) o GROUP BY o.old"
+    )
+
+
+EXTRACT_ALL_TABLES_SQL = (
+    "SELECT table_name, old_watermark, new_watermark, rows_read, "
+    "CASE WHEN rows_read > 0 THEN new_watermark ELSE old_watermark END AS cursor_after FROM ("
+    + "\nUNION ALL\n".join(
+        _range_sql(n, w)
+        for n, w in [("listeners", "updated_at"), ("artists", "updated_at"), ("tracks", "updated_at"),
+                     ("calendar_days", "CAST(date AS TIMESTAMP)"), ("plays", "stream_timestamp")]
+    )
+    + ")"
+)
+
+EXTRACT_TABLE_INCREMENT_SQL = f"""
+SELECT * FROM plays
+WHERE stream_timestamp > coalesce((SELECT watermark FROM ({SEED_EXTRACT_CURSORS_SQL}) WHERE schema_name = 'src' AND table_name = 'plays'),
+                                  TIMESTAMP '1900-01-01 00:00:00')
+  AND stream_timestamp <= (SELECT max(stream_timestamp) FROM plays)
+"""

@@ -314,3 +314,37 @@ p AS (SELECT user_id, pid, any_value(subscription_type) AS subscription_type, mi
 SELECT user_id, subscription_type, valid_from, valid_to, version_count FROM p
 WHERE user_id IN (SELECT user_id FROM p GROUP BY user_id HAVING count(*) >= 2)
 """
+
+ARTIST_ATTRIBUTION_DRIFT_SQL = f"""
+WITH p AS (SELECT * FROM ({history_sql("plays")}) WHERE is_current),
+t AS (SELECT * FROM ({history_sql("tracks")}) WHERE is_current)
+SELECT p.track_id, p.artist_id AS stored_artist_id, any_value(t.artist_id) AS current_artist_id, count(*) AS play_count
+FROM p JOIN t ON p.track_id = t.track_id
+WHERE p.artist_id IS DISTINCT FROM t.artist_id
+GROUP BY p.track_id, p.artist_id
+"""
+
+
+def _stats_sql(name: str, key: str) -> str:
+    return (
+        f"SELECT '{name}' AS table_name, count(*) AS total_versions, count(DISTINCT {key}) AS distinct_keys, "
+        "count(*) FILTER (WHERE is_current) AS current_versions, count(*) FILTER (WHERE NOT is_current) AS historical_versions, "
+        "avg(date_diff('day', CAST(active_start_date_time AS DATE), "
+        "coalesce(CAST(active_end_date_time AS DATE), DATE '2026-01-02'))) AS avg_version_age_days "
+        f"FROM ({history_sql(name)})"
+    )
+
+
+HISTORY_VERSION_STATS_SQL = "\nUNION ALL\n".join(
+    _stats_sql(n, k) for n, k in [("listeners", "user_id"), ("artists", "artist_id"), ("tracks", "track_id"), ("plays", "stream_id")]
+)
+
+LAYER_ROW_COUNTS_SQL = f"""
+SELECT 'bronze' AS layer, count(*) AS record_count FROM listeners
+UNION ALL SELECT 'silver', count(DISTINCT user_id) FROM listeners
+UNION ALL SELECT 'gold', count(*) FROM ({GOLD_LISTENERS_VERSIONS_SQL})
+"""
+
+LISTENER_VERSION_HISTORY_SQL = f"""
+SELECT * EXCLUDE (ingested_at) FROM ({GOLD_LISTENERS_VERSIONS_SQL}) WHERE user_id = 100001 ORDER BY active_start_date_time
+"""
