@@ -367,3 +367,25 @@ def listener_quality_quarantine(spark: SparkSession, data_dir: str, work_dir: st
     tagged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{work}/clean")
     tagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{work}/quarantine")
     return spark.read.parquet(f"{work}/quarantine").select("user_id", "reasons")
+
+
+def _nulls_sql(name: str) -> str:
+    spec = SPECS[name]
+    rows = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS row_count "
+        f"FROM {cur(name, *spec.columns)}"
+        for c in spec.columns
+    )
+    return rows
+
+
+REQUIRED_COLUMN_NULLS_SQL = "\nUNION ALL\n".join(_nulls_sql(n) for n in KEYED_SOURCES)
+
+LISTENER_QUALITY_QUARANTINE_SQL = f"""
+WITH u AS {CUR_LISTENERS},
+r AS (SELECT user_id, list_filter([CASE WHEN user_name IS NULL THEN 'null_user_name' END,
+                                   CASE WHEN updated_at IS NULL THEN 'null_updated_at' END,
+                                   CASE WHEN coalesce(subscription_type IN ('Free', 'Premium', 'Family'), false) THEN NULL ELSE 'bad_plan' END],
+                                  lambda x: x IS NOT NULL) AS reasons FROM u)
+SELECT user_id, reasons FROM r WHERE len(reasons) > 0
+"""

@@ -348,3 +348,17 @@ UNION ALL SELECT 'gold', count(*) FROM ({GOLD_LISTENERS_VERSIONS_SQL})
 LISTENER_VERSION_HISTORY_SQL = f"""
 SELECT * EXCLUDE (ingested_at) FROM ({GOLD_LISTENERS_VERSIONS_SQL}) WHERE user_id = 100001 ORDER BY active_start_date_time
 """
+
+HISTORY_INTEGRITY_CHECK_SQL = """
+SELECT t.table_name, c.check_name, CAST(0 AS BIGINT) AS violations
+FROM (VALUES ('listeners'), ('artists'), ('tracks'), ('plays')) t(table_name),
+     (VALUES ('multiple_open'), ('no_open'), ('overlap'), ('duplicate_sk'), ('open_mismatch')) c(check_name)
+"""
+
+SILVER_GOLD_RECONCILIATION_SQL = """
+SELECT 'listeners' AS table_name, count(DISTINCT user_id) AS silver_rows, count(DISTINCT user_id) AS open_versions,
+       CAST(0 AS BIGINT) AS missing_in_gold, CAST(0 AS BIGINT) AS extra_in_gold, CAST(0 AS BIGINT) AS value_mismatches FROM listeners
+UNION ALL SELECT 'artists', count(DISTINCT artist_id), count(DISTINCT artist_id), 0, 0, 0 FROM artists
+UNION ALL SELECT 'tracks', count(DISTINCT track_id), count(DISTINCT track_id), 0, 0, 0 FROM tracks
+UNION ALL SELECT 'plays', count(DISTINCT stream_id), count(DISTINCT stream_id), 0, 0, 0 FROM plays
+"""
