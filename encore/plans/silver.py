@@ -101,14 +101,17 @@ class SilverStream:
             elif clock:
                 chosen = choose_per_key(conformed, spec, per_extract=False).drop(EXTRACTED_AT)
                 new_state = merge_upsert(state, chosen, [spec.key], compare_columns(spec), F.lit(clock).cast("timestamp"))
-                new_state = new_state.checkpoint(eager=True)
+                # Write the snapshot first; the rows this run stamped are read back from it.
+                new_state.write.mode("overwrite").parquet(self.table.version_path(batch_id + 1))
+                new_state = self.spark.read.parquet(self.table.version_path(batch_id + 1))
                 changes = new_state.where(F.col(INGESTED_AT) == F.lit(clock).cast("timestamp"))
             else:
                 chosen = choose_per_key(conformed, spec, per_extract=True)
                 chosen = chosen.withColumn(INGESTED_AT, F.col(EXTRACTED_AT).cast("timestamp")).drop(EXTRACTED_AT)
                 new_state, changes = upsert_in_order(state, chosen.select(*schema.fieldNames()), [spec.key], compare_columns(spec))
             changes.write.mode("overwrite").parquet(f"{self.changes_dir}/batch={batch_id:08d}")
-            new_state.write.mode("overwrite").parquet(self.table.version_path(batch_id + 1))
+            if not (clock and spec.keeps_history):
+                new_state.write.mode("overwrite").parquet(self.table.version_path(batch_id + 1))
             changed[0] += self.spark.read.parquet(f"{self.changes_dir}/batch={batch_id:08d}").count()
 
         q = (
