@@ -42,29 +42,32 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).collect()[0][0]
         ranks = new.drop("_old")
         if delta < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"PageRank still changes by {delta:g} after {max_iter} iterations")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph with columns (a, b).
 
-    Every node repeatedly takes the smallest label among itself and its
-    neighbours until no label changes; the label is then the smallest node
-    id of the component. Returns (node, component).
+    Alternates two steps until the edges no longer change: every node links its
+    larger neighbours to its smallest one, then its smaller neighbours and
+    itself. Each component ends as a star around its smallest node; the number
+    of rounds grows with the logarithm of the graph's size, also for long paths.
+    A node's smallest neighbour is a grouped minimum, so no node's edges have
+    to fit into one task. Returns (node, component).
     """
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        offered = both.join(labels.select(F.col("node").alias("v"), F.col("label").alias("_l")), "v").groupBy("u").agg(F.min("_l").alias("_m"))
-        new = (
-            labels.join(offered.withColumnRenamed("u", "node"), "node", "left")
-            .select("node", F.least("label", F.coalesce("_m", "label")).alias("label"), F.col("label").alias("_old"))
-            .checkpoint(eager=True)
-        )
-        changed = new.where(F.col("label") != F.col("_old")).count()
-        labels = new.drop("_old")
-        if changed == 0:
+    nodes = edges.select(F.col("a").alias("node")).union(edges.select(F.col("b").alias("node"))).where("node is not null").distinct().checkpoint()
+    links = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct().checkpoint()
+    state = None
+    while True:
+        both = links.union(links.select("v", "u"))
+        lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        links = both.join(lowest, "u").where("v > u and v > m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct().checkpoint()
+        lowest = links.groupBy("u").agg(F.min("v").alias("m"))
+        down = links.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = down.union(lowest.select("u", "m")).distinct().checkpoint()
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
             break
-    return labels.withColumnRenamed("label", "component")
+        state = now
+    return nodes.join(links, nodes["node"] == links["u"], "left").select("node", F.coalesce("v", "node").alias("component"))

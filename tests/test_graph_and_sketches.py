@@ -77,3 +77,9 @@ def test_heavy_hitters_bounds(spark):
     for item, c in exact.items():
         if c > n / (k + 1):
             assert item in est
+
+
+def test_components_of_a_long_path_with_shuffled_ids(spark):
+    ids = random.Random(5).sample(range(10**6), 600)
+    df = spark.createDataFrame(list(zip(ids, ids[1:])), "a bigint, b bigint")
+    assert {r["component"] for r in connected_components(df).collect()} == {min(ids)}
