@@ -9,18 +9,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.llm import exact_dedup
+from encore.llm import bpe, decontaminate, exact_dedup, jaccard, quality
 from encore.llm.tables import written
 from encore.sources.landing import read_table
 
 
+def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects."""
+    return quality.drop_poor(docs, read_table(spark, data_dir, "labels"))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
     return exact_dedup.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return jaccard.drop_near_duplicates(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that contain a benchmark item, also one with other values."""
+    return decontaminate.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of every document that is left."""
+    return bpe.token_ids(docs, bpe.rank_file())
+
+
 STAGES = [
+    ("quality classifier", keep_good_texts),
     ("exact dedup", drop_exact_copies),
+    ("n-gram Jaccard join", drop_near_copies),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("byte-level BPE", encode),
 ]
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import duckdb
@@ -184,6 +184,19 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
+def each_chunk(docs: DataFrame, path: str, id_col: str, text_col: str, columns: str, convert: Callable[[Chunk, Codec], list[pa.Array]]) -> DataFrame:
+    """The ids of ``docs`` with the columns that ``convert`` makes of their texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(1), 2 << 20):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.first, len(chunk)), *convert(chunk, codec(path))], ["id", *[c.split()[0] for c in columns.split(", ")]])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    rows = docs.select(F.col(id_col).alias("id"), text_col)
+    return rows.mapInArrow(run, f"id {kind}, {columns}").withColumnRenamed("id", id_col)
+
+
 def token_digests(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text, decode its ids again and describe both.
 
@@ -191,22 +204,27 @@ def token_digests(docs: DataFrame, path: str, id_col: str = "doc_id", text_col:
     little-endian unsigned 32-bit integers.
     """
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(path)
-        for batch in batches:
-            for chunk in chunks(batch.column(1), 2 << 20):
-                ids, counts = own.encode(chunk)
-                raw, ends = ids.astype("<u4").tobytes(), 4 * np.cumsum(counts)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(chunk.first, len(chunk)),
-                    pa.array(counts, pa.int64()),
-                    pa.array([hashlib.sha256(raw[e - 4 * n : e]).hexdigest() for e, n in zip(ends, counts)], pa.string()),
-                    pa.array([hashlib.sha256(t).hexdigest() for t in own.decode(ids, counts)], pa.string()),
-                ], ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    def digest(chunk: Chunk, own: Codec) -> list[pa.Array]:
+        ids, counts = own.encode(chunk)
+        raw, ends = ids.astype("<u4").tobytes(), 4 * np.cumsum(counts)
+        return [
+            pa.array(counts, pa.int64()), pa.array([hashlib.sha256(raw[e - 4 * n : e]).hexdigest() for e, n in zip(ends, counts)], pa.string()),
+            pa.array([hashlib.sha256(t).hexdigest() for t in own.decode(ids, counts)], pa.string()),
+        ]
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), text_col)
-    return rows.mapInArrow(convert, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string").withColumnRenamed("id", id_col)
+    return each_chunk(docs, path, id_col, text_col, "n_tokens long, ids_sha256 string, decoded_sha256 string", digest)
+
+
+def token_ids(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode every text: (id_col, n_tokens, ids, restored); ``restored`` tells whether the ids decode to the text."""
+
+    def encode(chunk: Chunk, own: Codec) -> list[pa.Array]:
+        ids, counts = own.encode(chunk)
+        same = [t == chunk.text(i) for i, t in enumerate(own.decode(ids, counts))]
+        offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
+        return [pa.array(counts, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())), pa.array(same, pa.bool_())]
+
+    return each_chunk(docs, path, id_col, text_col, "n_tokens long, ids array<int>, restored boolean", encode)
 
 
 def rank_file() -> str:

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.filters import key_bitmap, maybe_in
 from encore.llm.flat import LOWER, Chunk, SequenceHash, byte_hash, chunks, signed, words
 from encore.llm.tables import written
 from encore.sources.landing import read_table
@@ -89,8 +90,7 @@ def windows(texts: DataFrame, id_col: str, text_col: str, name: str, bitmap: np.
             for chunk in chunks(batch.column(1)):
                 doc, position, window, slot = template_windows(chunk)
                 if bitmap is not None:
-                    bit = window % np.uint64(BITMAP_BITS)
-                    known = (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    known = maybe_in(bitmap, window)
                     doc, position, window, slot = doc[known], position[known], window[known], slot[known]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc + chunk.first)), pa.array(position), pa.array(signed(window)), pa.array(signed(slot))], [name, f"{name}_pos", "window", f"{name}_slot"])
 
@@ -98,21 +98,11 @@ def windows(texts: DataFrame, id_col: str, text_col: str, name: str, bitmap: np.
     return texts.select(id_col, text_col).mapInArrow(cut, f"{name} {kind}, {name}_pos long, window long, {name}_slot long")
 
 
-def window_bitmap(items: DataFrame) -> np.ndarray:
-    """One bit for each window hash modulo ``BITMAP_BITS``; 1 MB whatever the number of items."""
-    bit = F.col("window").bitwiseAND(F.lit(BITMAP_BITS - 1)) + 1
-    parts = items.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for part, bits in parts.collect():
-        bitmap[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return bitmap
-
-
 def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Which documents contain which items: (id_col, item_col, share of the item's windows found)."""
     known = written(windows(items.where(F.col(item_col).isNotNull()), item_col, item_text_col, "item").distinct(), "item-windows")
     sizes = known.groupBy("item").agg(F.countDistinct("item_pos").alias("size"))
-    found = windows(docs, id_col, text_col, "doc", window_bitmap(known)).join(known, "window")
+    found = windows(docs, id_col, text_col, "doc", key_bitmap(known.select("window"), BITMAP_BITS)).join(known, "window")
     slots = F.when(F.col("item_slot") != 0, F.struct("item_slot", "doc_slot"))
     aligned = found.groupBy("doc", "item", (F.col("doc_pos") - F.col("item_pos")).alias("shift")).agg(
         F.collect_set("item_pos").alias("places"),
@@ -127,3 +117,9 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents would leak which benchmark items into training?"""
     return contained_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without those that contain an item."""
+    found = written(contained_items(docs, items, id_col, text_col).select(F.col(id_col).alias("leaking_id")).distinct(), "leaking")
+    return docs.join(found, docs[id_col] == found["leaking_id"], "left_anti")

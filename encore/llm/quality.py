@@ -134,3 +134,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = with_scores(docs, train(docs, read_table(spark, data_dir, "labels")))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+
+
+def drop_poor(docs: DataFrame, labels: DataFrame, accepted: float = ACCEPTED, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` that the classifier accepts; without labels all of them."""
+    model = train(docs, labels, rows=TRAINING_ROWS, id_col=id_col, text_col=text_col)
+    if not model.weights.any():
+        return docs
+    return with_scores(docs, model, "quality_score", text_col).where(F.col("quality_score") >= accepted).select(docs.columns)
