@@ -32,7 +32,7 @@ from encore.sources.landing import read_table
 WIDTH = 400
 GRAM = 32
 SHARD_SPANS = 10_000
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 
 
 def byte_spans(chunk: Chunk) -> Spans:
@@ -48,7 +48,11 @@ def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
 
     The last ``depth`` - 1 suffixes are too short and have no meaningful rank.
     """
-    rank, known = text.astype(np.uint64), 1
+    wide = np.concatenate([text, np.zeros(7, np.uint8)]).astype(np.uint64)
+    rank, known = np.zeros(len(text), np.uint64), 8
+    for i in range(8):
+        rank = rank << np.uint64(8) | wide[i : i + len(text)]
+    rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
     while known < depth:
         step = min(known, depth - known)
         pair = rank[:-step] << np.uint64(32) | rank[step:]
@@ -111,7 +115,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     texts = scan(docs, "key long, h1 long, h2 long, span binary", emit).groupBy("key", "h1", "h2").agg(F.first("span").alias("span"))
     texts = texts.join(varied.where(F.col("count") <= SHARD_SPANS).select("key"), "key", "left_semi")
     inner = texts.repartition("key").sortWithinPartitions("key").mapInArrow(compare_shards, "key long, h1 long, h2 long, offset long, windows long")
-    crowded = window_table(docs, byte_spans, byte_hashes, WIDTH, varied.where(F.col("count") > SHARD_SPANS).select("key"))
+    crowded = window_table(docs, byte_spans, byte_hashes, WIDTH, table.join(varied.where(F.col("count") > SHARD_SPANS), "key", "left_semi").select("mark"))
     same = crowded.groupBy("h1", "h2").count().where("count > 1")
 
     whole = table.join(groups.where("rows > 1"), ["key", "h1", "h2"], "left_semi").select("id", "place")
