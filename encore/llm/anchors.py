@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.filters import key_bitmap, maybe_in
-from encore.llm.flat import Chunk, SequenceHash, chunks, covered, ragged, signed, sliding_argmin
+from encore.llm.flat import Chunk, SequenceHash, chunks, covered, mix, ragged, signed, sliding_argmin
 from encore.llm.tables import written
 
 BITMAP_BITS = 1 << 26
@@ -61,11 +61,12 @@ def scan(docs: DataFrame, columns: str, emit: Callable[[Chunk], tuple[np.ndarray
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(1)):
+                chunk.who = batch.column(2).to_numpy().view(np.uint64)[chunk.first : chunk.first + len(chunk)]
                 doc, rest = emit(chunk)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc + chunk.first)), *[x if isinstance(x, pa.Array) else pa.array(x) for x in rest]], ["id", *[c.split()[0] for c in columns.split(", ")]])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text").mapInArrow(run, f"id {kind}, {columns}")
+    return docs.select("id", "text", F.xxhash64("id")).mapInArrow(run, f"id {kind}, {columns}")
 
 
 def repeated_anchors(docs: DataFrame, cut: Callable[[Chunk], Spans]) -> np.ndarray:
@@ -74,7 +75,7 @@ def repeated_anchors(docs: DataFrame, cut: Callable[[Chunk], Spans]) -> np.ndarr
 
 
 def span_table(docs: DataFrame, cut: Callable[[Chunk], Spans], hashes: Callable[[Chunk], tuple[SequenceHash, SequenceHash, np.ndarray]], width: int) -> DataFrame:
-    """Spans whose anchors may repeat: (id, place, key, h1, h2); ``place`` packs start and count."""
+    """Spans whose anchors may repeat: (id, place, key, h1, h2, mark); ``place`` packs start and count."""
     bitmap = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, cut))
 
     def emit(chunk: Chunk) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -82,32 +83,33 @@ def span_table(docs: DataFrame, cut: Callable[[Chunk], Spans], hashes: Callable[
         found = found.take(maybe_in(bitmap.value, found.key))
         a, b, first = hashes(chunk)
         end = found.start + found.count + width - 1
-        return found.doc, [pack(found.start - first[found.doc], found.count), signed(found.key), signed(a.of(found.start, end)), signed(b.of(found.start, end))]
+        hashed = [found.key, a.of(found.start, end), b.of(found.start, end), marks(found, chunk, first)]
+        return found.doc, [pack(found.start - first[found.doc], found.count), *map(signed, hashed)]
 
-    return written(scan(docs, "place long, key long, h1 long, h2 long", emit), "spans")
+    return written(scan(docs, "place long, key long, h1 long, h2 long, mark long", emit), "spans")
 
 
 def pack(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     return start << 16 | count
 
 
-def window_table(docs: DataFrame, cut: Callable[[Chunk], Spans], hashes: Callable[[Chunk], tuple[SequenceHash, SequenceHash, np.ndarray]], width: int, keys: DataFrame) -> DataFrame:
-    """Every single window around the anchors ``keys``: (id, place, h1, h2); more windows may be among them."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(key_bitmap(keys, BITMAP_BITS))
+def window_table(docs: DataFrame, cut: Callable[[Chunk], Spans], hashes: Callable[[Chunk], tuple[SequenceHash, SequenceHash, np.ndarray]], width: int, chosen: DataFrame) -> DataFrame:
+    """Every single window of the spans marked in ``chosen``: (id, place, h1, h2); others may be among them."""
+    bitmap = docs.sparkSession.sparkContext.broadcast(key_bitmap(chosen, BITMAP_BITS))
 
     def emit(chunk: Chunk) -> tuple[np.ndarray, list[np.ndarray]]:
         found = cut(chunk)
-        found = found.take(maybe_in(bitmap.value, found.key))
         a, b, first = hashes(chunk)
+        found = found.take(maybe_in(bitmap.value, marks(found, chunk, first)))
         at, doc = ragged(found.start, found.count), np.repeat(found.doc, found.count)
         return doc, [pack(at - first[doc], np.ones(len(at), np.int64)), signed(a.of(at, at + width)), signed(b.of(at, at + width))]
 
     return written(scan(docs, "place long, h1 long, h2 long", emit), "windows")
 
 
-def varied_anchors(table: DataFrame) -> DataFrame:
-    """Anchors that stand in different spans, whose windows must be compared one by one."""
-    return table.groupBy("key").agg(F.min(F.struct("h1", "h2")).alias("a"), F.max(F.struct("h1", "h2")).alias("b")).where("a <> b").select("key")
+def marks(found: Spans, chunk: Chunk, first: np.ndarray) -> np.ndarray:
+    """A number for every span, made of its document's id and its place there."""
+    return mix(mix(chunk.who[found.doc]) + (found.start - first[found.doc]).astype(np.uint64))
 
 
 def removal(places: pa.Array, first: np.ndarray, width: int) -> np.ndarray:

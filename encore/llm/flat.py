@@ -32,11 +32,12 @@ _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 @dataclass
 class Chunk:
-    """Documents ``first`` to ``first + len(offsets) - 1`` of a batch."""
+    """Documents of a batch from number ``first`` on; ``who`` may hold a hash of each one's id."""
 
     first: int
     data: np.ndarray
     offsets: np.ndarray
+    who: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.offsets) - 1

@@ -3,8 +3,8 @@
 Seed and extend: documents meet on winnowed anchors, grams of words that are
 the smallest of their surroundings. Around each anchor the match is extended to
 both sides. Where the whole span around an anchor is equal, all its occurrences
-but the first go at once; where occurrences differ, every window of ``WIDTH``
-words around the anchor is compared, and all but its first occurrence go.
+but the first go at once; where spans with one anchor differ, the first of each
+kind are compared window by window of ``WIDTH`` words, and later ones go.
 Overlapping windows add up to maximal repeats. Windows are judged on the input.
 
 First means the smallest id, then the earliest place. Null and empty texts have
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.anchors import Spans, removal, span_table, spans, varied_anchors, window_table
+from encore.llm.anchors import Spans, removal, span_table, spans, window_table
 from encore.llm.flat import Chunk, SequenceHash, chunks, ragged, words
 from encore.llm.tables import written
 from encore.sources.landing import read_table
@@ -40,18 +40,18 @@ def word_hashes(chunk: Chunk) -> tuple[SequenceHash, SequenceHash, np.ndarray]:
     return SequenceHash(w.codes), SequenceHash(w.codes, 1), w.first
 
 
-def later(rows: DataFrame, *same: str) -> DataFrame:
-    """(id, place) of all rows but the first of those equal in ``same``."""
-    order = F.struct("id", "place")
-    first = rows.groupBy(*same).agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first <> last").drop("last")
-    return rows.join(first, list(same)).where(order != F.col("first")).select("id", "place")
-
-
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Per document of (id, text) with repeats: (id, places), packed starts and numbers of windows."""
     table = span_table(docs, word_spans, word_hashes, WIDTH)
-    windows = window_table(docs, word_spans, word_hashes, WIDTH, varied_anchors(table))
-    gone = later(table, "key", "h1", "h2").union(later(windows, "h1", "h2"))
+    order = F.struct("id", "place")
+    firsts = written(table.groupBy("key", "h1", "h2").agg(F.min(F.struct("id", "place", "mark")).alias("first"), F.max(order).alias("last")), "first-spans")
+    copied = firsts.where("first.id <> last.id or first.place <> last.place")
+    copies = table.join(copied, ["key", "h1", "h2"]).where("id <> first.id or place <> first.place").select("id", "place")
+    varied = firsts.groupBy("key").count().where("count > 1").select("key")
+    windows = window_table(docs, word_spans, word_hashes, WIDTH, firsts.join(varied, "key").select("first.mark"))
+    first = windows.groupBy("h1", "h2").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first <> last").drop("last")
+    later = windows.join(first, ["h1", "h2"]).where(order != F.col("first")).select("id", "place")
+    gone = copies.union(later)
     return written(gone.groupBy("id").agg(F.collect_set("place").alias("places")), "repeats")
 
 
