@@ -35,7 +35,7 @@ from encore.sources.landing import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPACE, LETTER, NUMBER, OTHER = range(4)
 # Distinct pieces remembered by one Python worker before it starts anew.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 500_000
 
 # Rows that one recursive query may produce; longer contractions go on in the next query.
 STEP_ROWS = 8_000_000
@@ -112,16 +112,24 @@ class Codec:
         self.ranks = ranks
         self.bytes_ids = np.array([ranks[bytes([i])] for i in range(256)])
         merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        tables = {
+        self.tables = {
             "merges": pd.DataFrame(merges, columns=["a", "b", "merged"], dtype="int32"),
             # One character per byte, so that parts of a character can be joined as text.
             "vocabulary": pd.DataFrame({"id": list(ranks.values()), "chars": [t.decode("latin-1") for t in ranks]}),
         }
-        for name, frame in tables.items():
+        self.db = None
+        self.reset()
+
+    def reset(self) -> None:
+        """Free what earlier partitions left in this process."""
+        if self.db:
+            self.db.close()
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        for name, frame in self.tables.items():
             self.db.register("given", frame)
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self._forget()
+        pa.default_memory_pool().release_unused()
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
@@ -191,6 +199,7 @@ def each_chunk(docs: DataFrame, path: str, id_col: str, text_col: str, columns:
         for batch in batches:
             for chunk in chunks(batch.column(1), 2 << 20):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.first, len(chunk)), *convert(chunk, codec(path))], ["id", *[c.split()[0] for c in columns.split(", ")]])
+        codec(path).reset()
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), text_col)
