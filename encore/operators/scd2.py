@@ -70,7 +70,8 @@ def scd2_apply(
     if not history.isEmpty():
         first = small_side(first, broadcast_limit) or first
 
-    closed = history.where(~F.col(IS_CURRENT))
+    # A version without a flag counts as closed.
+    closed = history.where(~F.coalesce(F.col(IS_CURRENT), F.lit(False)))
     open_ = history.where(F.col(IS_CURRENT)).alias("h")
     j = open_.join(first.alias("f"), null_safe_match("h", "f", keys), "left")
     replaced = F.col("f._first").isNotNull()

@@ -58,9 +58,10 @@ def extract_increment(
     is_date = dict(source.dtypes)[watermark_column] == "date"
     wm = as_watermark_ts(watermark_column, is_date)
     old = cursors.get(schema, table) or _floor()
-    new = source.agg(F.max(wm)).collect()[0][0] or _floor()
+    # One scan finds the new cursor and whether anything lies above the old one.
+    new, rows = source.agg(F.max(wm), F.count_if(wm > F.lit(old))).first()
+    new = new or _floor()
     in_range = source.where((wm > F.lit(old)) & (wm <= F.lit(new)))
-    rows = in_range.count()
     if rows == 0:
         return ExtractResult(table, old, new, 0, None)
     path, _ = land_extract(in_range, bronze_root, table, new)
@@ -101,16 +102,17 @@ def extract_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extraction for every configured table, each independently."""
     work = new_work_dir(spark, "extract-all")
     specs, store = _prepare(spark, data_dir, work)
-    report = []
+    report, failed = [], []
     for row in specs.orderBy("load_order").select("schema_name", "table_name", "watermark_column").collect():
         schema, table, col = row
         try:
             source = read_table(spark, data_dir, table)
             r = extract_increment(source, schema, table, col, store, f"{work}/bronze")
             report.append((table, r.old, r.new, r.rows_read, r.cursor_after))
-        except Exception:  # one table's failure leaves the others' cursors alone
-            old = store.get(schema, table)
-            report.append((table, old, None, None, old))
+        except Exception as error:  # the other tables are extracted first
+            failed.append((table, error))
+    if failed:
+        raise RuntimeError(f"extraction failed for {', '.join(t for t, _ in failed)}") from failed[0][1]
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

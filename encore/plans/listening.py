@@ -111,9 +111,8 @@ def heavy_hitter_tracks(spark: SparkSession, data_dir: str, share: float = 0.01,
     plays = current(spark, data_dir, "plays", ["track_id"]).where(F.col("track_id").isNotNull()).select("track_id")
     n = plays.count()
     est = heavy_hitters(plays, "track_id", counters)
-    # Estimates undercount by at most n / (counters + 1); report with half of
-    # the band between 0.9% and 1% as the cut.
-    cut = share * n - 0.5 * n / (counters + 1)
+    # Estimates undercount by at most n / (counters + 1).
+    cut = share * n - n / (counters + 1)
     return est.where(F.col("est") >= cut).select(F.col("item").alias("track_id"), F.col("est").alias("est_play_count"))
 
 

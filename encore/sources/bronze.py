@@ -2,8 +2,7 @@
 
 An extract of table ``t`` lands as ``<root>/<t>/<t>_<yyyyMMddHHmmss>/``,
 named for the high-water mark (or extract time) it covers. A file set that
-already holds ``_SUCCESS`` is never written again, so a retried extract is not
-landed twice and the silver stream does not see it twice.
+already holds ``_SUCCESS`` is never written again; rows it lacks land beside it.
 """
 
 from __future__ import annotations
@@ -21,10 +20,22 @@ def extract_dir(root: str, table: str, stamp: datetime) -> str:
 
 
 def land_extract(df: DataFrame, root: str, table: str, stamp: datetime, compression: str = "snappy") -> tuple[str, bool]:
-    """Write one extract; returns its folder and whether it was written now."""
-    path = extract_dir(root, table, stamp)
-    if is_complete(df.sparkSession, path):
-        return path, False
+    """Write one extract; returns its folder and whether it was written now.
+
+    If finished file sets of this name exist, only rows that they lack are
+    written, under a further name: a retried extract lands nothing twice, and
+    no row is lost when two extracts end in the same second.
+    """
+    spark, first = df.sparkSession, extract_dir(root, table, stamp)
+    path, taken = first, []
+    while is_complete(spark, path):
+        taken.append(path)
+        path = f"{first}-{len(taken) + 1}"
+    if taken:
+        landed = spark.read.schema(df.schema).parquet(*taken)
+        df = df.exceptAll(landed)
+        if df.isEmpty():
+            return taken[-1], False
     df.write.mode("overwrite").option("compression", compression).parquet(path)
     return path, True
 
