@@ -15,14 +15,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.filters import key_bitmap, maybe_in
-from encore.llm.flat import Chunk, SequenceHash, chunks, covered, mix, ragged, signed, sliding_argmin
+from encore.llm.flat import Chunk, SequenceHash, chunks, covered, ragged, signed, sliding_argmin
 from encore.llm.tables import written
 
 BITMAP_BITS = 1 << 26
+PLACE_FACTOR = 0x9E3779B1
 
 
 @dataclass
@@ -75,7 +76,7 @@ def repeated_anchors(docs: DataFrame, cut: Callable[[Chunk], Spans]) -> np.ndarr
 
 
 def span_table(docs: DataFrame, cut: Callable[[Chunk], Spans], hashes: Callable[[Chunk], tuple[SequenceHash, SequenceHash, np.ndarray]], width: int) -> DataFrame:
-    """Spans whose anchors may repeat: (id, place, key, h1, h2, mark); ``place`` packs start and count."""
+    """Spans whose anchors may repeat: (id, place, key, h1, h2); ``place`` packs start and count."""
     bitmap = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, cut))
 
     def emit(chunk: Chunk) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -83,10 +84,10 @@ def span_table(docs: DataFrame, cut: Callable[[Chunk], Spans], hashes: Callable[
         found = found.take(maybe_in(bitmap.value, found.key))
         a, b, first = hashes(chunk)
         end = found.start + found.count + width - 1
-        hashed = [found.key, a.of(found.start, end), b.of(found.start, end), marks(found, chunk, first)]
+        hashed = [found.key, a.of(found.start, end), b.of(found.start, end)]
         return found.doc, [pack(found.start - first[found.doc], found.count), *map(signed, hashed)]
 
-    return written(scan(docs, "place long, key long, h1 long, h2 long, mark long", emit), "spans")
+    return written(scan(docs, "place long, key long, h1 long, h2 long", emit), "spans")
 
 
 def pack(start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -109,7 +110,12 @@ def window_table(docs: DataFrame, cut: Callable[[Chunk], Spans], hashes: Callabl
 
 def marks(found: Spans, chunk: Chunk, first: np.ndarray) -> np.ndarray:
     """A number for every span, made of its document's id and its place there."""
-    return mix(mix(chunk.who[found.doc]) + (found.start - first[found.doc]).astype(np.uint64))
+    return chunk.who[found.doc] ^ ((found.start - first[found.doc]) * PLACE_FACTOR).astype(np.uint64)
+
+
+def mark() -> Column:
+    """The same number from a row of the span table."""
+    return F.xxhash64("id").bitwiseXOR(F.shiftright("place", 16) * PLACE_FACTOR).alias("mark")
 
 
 def removal(places: pa.Array, first: np.ndarray, width: int) -> np.ndarray:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.anchors import Spans, removal, span_table, spans, window_table
+from encore.llm.anchors import Spans, mark, removal, span_table, spans, window_table
 from encore.llm.flat import Chunk, SequenceHash, chunks, ragged, words
 from encore.llm.tables import written
 from encore.sources.landing import read_table
@@ -44,11 +44,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """Per document of (id, text) with repeats: (id, places), packed starts and numbers of windows."""
     table = span_table(docs, word_spans, word_hashes, WIDTH)
     order = F.struct("id", "place")
-    firsts = written(table.groupBy("key", "h1", "h2").agg(F.min(F.struct("id", "place", "mark")).alias("first"), F.max(order).alias("last")), "first-spans")
+    firsts = written(table.groupBy("key", "h1", "h2").agg(F.min(order).alias("first"), F.max(order).alias("last")), "first-spans")
     copied = firsts.where("first.id <> last.id or first.place <> last.place")
     copies = table.join(copied, ["key", "h1", "h2"]).where("id <> first.id or place <> first.place").select("id", "place")
     varied = firsts.groupBy("key").count().where("count > 1").select("key")
-    windows = window_table(docs, word_spans, word_hashes, WIDTH, firsts.join(varied, "key").select("first.mark"))
+    windows = window_table(docs, word_spans, word_hashes, WIDTH, firsts.join(varied, "key").select("first.*").select(mark()))
     first = windows.groupBy("h1", "h2").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first <> last").drop("last")
     later = windows.join(first, ["h1", "h2"]).where(order != F.col("first")).select("id", "place")
     gone = copies.union(later)

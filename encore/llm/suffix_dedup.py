@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.anchors import BITMAP_BITS, Spans, removal, scan, span_table, spans, window_table
+from encore.llm.anchors import BITMAP_BITS, Spans, mark, removal, scan, span_table, spans, window_table
 from encore.llm.filters import key_bitmap, maybe_in
 from encore.llm.flat import Chunk, SequenceHash, byte_hash, chunks, ragged, signed
 from encore.llm.tables import written
@@ -115,7 +115,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     texts = scan(docs, "key long, h1 long, h2 long, span binary", emit).groupBy("key", "h1", "h2").agg(F.first("span").alias("span"))
     texts = texts.join(varied.where(F.col("count") <= SHARD_SPANS).select("key"), "key", "left_semi")
     inner = texts.repartition("key").sortWithinPartitions("key").mapInArrow(compare_shards, "key long, h1 long, h2 long, offset long, windows long")
-    crowded = window_table(docs, byte_spans, byte_hashes, WIDTH, table.join(varied.where(F.col("count") > SHARD_SPANS), "key", "left_semi").select("mark"))
+    crowded = window_table(docs, byte_spans, byte_hashes, WIDTH, table.join(varied.where(F.col("count") > SHARD_SPANS), "key", "left_semi").select(mark()))
     same = crowded.groupBy("h1", "h2").count().where("count > 1")
 
     whole = table.join(groups.where("rows > 1"), ["key", "h1", "h2"], "left_semi").select("id", "place")
