@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.filters import key_bitmap, maybe_in
+from encore.llm.filters import key_bitmap, maybe_in, repeated_keys
 from encore.llm.flat import Chunk, SequenceHash, chunks, covered, ragged, signed, sliding_argmin
 from encore.llm.tables import written
 
@@ -70,14 +70,9 @@ def scan(docs: DataFrame, columns: str, emit: Callable[[Chunk], tuple[np.ndarray
     return docs.select("id", "text", F.xxhash64("id")).mapInArrow(run, f"id {kind}, {columns}")
 
 
-def repeated_anchors(docs: DataFrame, cut: Callable[[Chunk], Spans]) -> np.ndarray:
-    keys = scan(docs, "key long", lambda chunk: ((s := cut(chunk)).doc, [signed(s.key)])).select("key")
-    return key_bitmap(keys.groupBy("key").count().where("count > 1").select("key"), BITMAP_BITS)
-
-
 def span_table(docs: DataFrame, cut: Callable[[Chunk], Spans], hashes: Callable[[Chunk], tuple[SequenceHash, SequenceHash, np.ndarray]], width: int) -> DataFrame:
     """Spans whose anchors may repeat: (id, place, key, h1, h2); ``place`` packs start and count."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, cut))
+    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_keys(docs.select("text"), lambda chunk: cut(chunk).key, BITMAP_BITS))
 
     def emit(chunk: Chunk) -> tuple[np.ndarray, list[np.ndarray]]:
         found = cut(chunk)
