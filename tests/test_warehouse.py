@@ -2,15 +2,19 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from encore.plans import history, warehouse
+from encore.sources.bronze import extract_stamps
 from encore.sources.landing import read_table
 
 
-def test_incremental_runs_match_replay_and_rerun_changes_nothing(spark, data_root):
+def test_incremental_runs_match_replay_and_rerun_changes_nothing(spark, data_root, tmp_path):
     d = os.path.join(data_root, "sf0.001")
-    wh, last = warehouse.replay_runs(spark, d, extracts_per_run=120)
+    wh = warehouse.Warehouse(spark, str(tmp_path), read_table(spark, d, "source_specs"))
+    landed = {n: read_table(spark, d, n) for n, *_ in wh.tables}
+    for stamp in extract_stamps(landed["plays"])[:3]:
+        extracted = {s.table: s.rows_extracted for s in wh.run(landed, stamp)}
+        assert extracted["plays"] == landed["plays"].where(landed["plays"]["extracted_at"] == stamp).count()
+    wh.run(landed)
     layers = {r["table_name"]: r for r in wh.layer_counts().collect()}
     for name, job in [
         ("listeners", history.gold_listeners_history),
@@ -25,6 +29,5 @@ def test_incremental_runs_match_replay_and_rerun_changes_nothing(spark, data_roo
         assert layers[name]["bronze_rows"] == read_table(spark, d, name).count()
     cal = read_table(spark, d, "calendar_days").count()
     assert layers["calendar_days"]["silver_rows"] == cal and layers["calendar_days"]["gold_current"] is None
-    landed = {n: read_table(spark, d, n) for n, *_ in wh.tables}
-    stats = wh.run({n: df.where(F.col("extracted_at") > F.lit(last)) for n, df in landed.items()})
+    stats = wh.run(landed)
     assert all((s.rows_extracted, s.silver_changed, s.gold_added, s.gold_expired) == (0, 0, 0, 0) for s in stats)
