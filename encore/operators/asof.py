@@ -9,6 +9,7 @@ of one task for the key, and no pair is ever formed outside its month.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,16 @@ def join_intervals(
     end_col: str,
     take: Sequence[str],
     how: str = "left",
+    horizon: datetime | None = None,
 ) -> DataFrame:
     """Attach to every event the ``take`` columns of the interval of the same
     ``key`` that contains its ``ts_col`` (start inclusive, end exclusive, a
-    NULL end open). Intervals of one key must not overlap."""
-    horizon = events.agg(F.max(F.col(ts_col).cast("timestamp"))).collect()[0][0]
+    NULL end open). Intervals of one key must not overlap.
+
+    ``horizon`` is a time that no event exceeds; without it, a pass over the
+    events finds the latest one."""
+    if horizon is None:
+        horizon = events.agg(F.max(F.col(ts_col).cast("timestamp"))).first()[0]
     r = intervals.select(
         F.col(key).alias("_rk"),
         F.col(start_col).cast("timestamp").alias("_rs"),

@@ -47,8 +47,8 @@ def session_starts(df: DataFrame, entity: str, ts: str, tiebreak: str, gap_secon
     """Add ``session_start``: the time of the first event of the event's
     session, where a gap above ``gap_seconds`` starts a new session."""
     d = with_previous(df, entity, ts, tiebreak, (), bucket_seconds)
-    gap = F.unix_seconds(F.col(ts).cast("timestamp")) - F.unix_seconds(F.col(f"_prev.{ts}").cast("timestamp"))
-    d = d.withColumn("_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds), F.col(ts)))
+    gap = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(F.col(f"_prev.{ts}").cast("timestamp"))
+    d = d.withColumn("_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds * 1_000_000), F.col(ts)))
     w = Window.partitionBy(entity, "_b").orderBy(ts, tiebreak).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_start_in", F.max("_start").over(w))
     # Sessions that began in an earlier bucket: carry the latest start forward.

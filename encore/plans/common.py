@@ -16,17 +16,18 @@ def _kept(name: str, columns: Sequence[str] | None) -> list[str]:
     spec = SPECS[name]
     if columns is None:
         return [*spec.columns, EXTRACTED_AT]
-    need = {spec.key, spec.watermark, EXTRACTED_AT, *columns}
-    return [c for c in [*spec.columns, EXTRACTED_AT] if c in need]
+    # Ties are broken column by column in table order, so the columns up to the last needed one settle its value.
+    last = max((spec.columns.index(c) for c in columns if c in spec.columns), default=0)
+    return [*[c for i, c in enumerate(spec.columns) if i <= last or c == spec.watermark], EXTRACTED_AT]
 
 
 def current(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Per key, the landed row with the latest watermark, then latest extract.
 
-    ``columns`` limits the row to what the caller needs (plus key, watermark
-    and extract time), so the scan reads and the shuffle moves only those.
-    Rows that tie on watermark and extract are identical, so the pruning does
-    not change which values are returned.
+    ``columns`` limits the row to what the caller needs and what decides ties
+    (key, watermark, extract time and the columns before the last needed one),
+    so the scan reads and the shuffle moves only those, and every caller sees
+    the values of the same landed row.
     """
     df = read_table(spark, data_dir, name).select(*_kept(name, columns))
     return current_rows(df, SPECS[name])

@@ -70,6 +70,7 @@ def plays_by_plan_at_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
         "updated_at",
         "_to",
         ["subscription_type"],
+        horizon=read_table(spark, data_dir, "plays").agg(F.max(F.col("stream_timestamp").cast("timestamp"))).first()[0],
     )
     return j.groupBy(F.trunc("stream_timestamp", "month").alias("play_month"), F.col("subscription_type").alias("plan")).agg(
         F.count(F.lit(1)).alias("play_count"), F.sum(F.col("listen_duration").cast("bigint")).alias("listen_seconds")
@@ -79,7 +80,7 @@ def plays_by_plan_at_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
 PLAYS_BY_PLAN_AT_PLAY_TIME_SQL = """
 WITH p AS (SELECT stream_id, user_id, listen_duration, stream_timestamp, extracted_at FROM plays
            QUALIFY row_number() OVER (PARTITION BY stream_id ORDER BY stream_timestamp DESC NULLS LAST,
-             extracted_at DESC, user_id DESC NULLS LAST, listen_duration DESC NULLS LAST) = 1),
+             extracted_at DESC, user_id DESC NULLS LAST, track_id DESC NULLS LAST, date_key DESC NULLS LAST, listen_duration DESC NULLS LAST) = 1),
 v AS (SELECT user_id, updated_at, subscription_type FROM listeners WHERE updated_at IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY user_id, updated_at ORDER BY extracted_at DESC, user_name DESC NULLS LAST,
         country DESC NULLS LAST, subscription_type DESC NULLS LAST, start_date DESC NULLS LAST, end_date DESC NULLS LAST) = 1)
@@ -119,7 +120,7 @@ def heavy_hitter_tracks(spark: SparkSession, data_dir: str, share: float = 0.01,
 LISTENER_SESSIONS_SQL = """
 WITH p AS (SELECT stream_id, user_id, track_id, listen_duration, stream_timestamp, extracted_at FROM plays
            QUALIFY row_number() OVER (PARTITION BY stream_id ORDER BY stream_timestamp DESC NULLS LAST,
-             extracted_at DESC, user_id DESC NULLS LAST, track_id DESC NULLS LAST, listen_duration DESC NULLS LAST) = 1),
+             extracted_at DESC, user_id DESC NULLS LAST, track_id DESC NULLS LAST, date_key DESC NULLS LAST, listen_duration DESC NULLS LAST) = 1),
 q AS (SELECT * FROM p WHERE user_id IS NOT NULL AND stream_timestamp IS NOT NULL),
 f AS (SELECT *, CASE WHEN lag(stream_timestamp) OVER w IS NULL OR stream_timestamp - lag(stream_timestamp) OVER w > INTERVAL 30 MINUTE
                 THEN 1 ELSE 0 END AS n

@@ -22,8 +22,8 @@ def transition_edges(spark: SparkSession, data_dir: str, max_gap_seconds: int =
     tracks = current(spark, data_dir, "tracks", ["artist_id"]).where(F.col("artist_id").isNotNull()).select("track_id", "artist_id")
     p = plays.select("user_id", "stream_id", "stream_timestamp", "track_id").join(tracks, "track_id")
     d = with_previous(p, "user_id", "stream_timestamp", "stream_id", ["artist_id"])
-    gap = F.unix_seconds(F.col("stream_timestamp").cast("timestamp")) - F.unix_seconds(F.col("_prev.stream_timestamp").cast("timestamp"))
-    pairs = d.where(F.col("_prev").isNotNull() & (gap <= max_gap_seconds) & (F.col("_prev.artist_id") != F.col("artist_id")))
+    gap = F.unix_micros(F.col("stream_timestamp").cast("timestamp")) - F.unix_micros(F.col("_prev.stream_timestamp").cast("timestamp"))
+    pairs = d.where(F.col("_prev").isNotNull() & (gap <= max_gap_seconds * 1_000_000) & (F.col("_prev.artist_id") != F.col("artist_id")))
     return pairs.groupBy(F.col("_prev.artist_id").alias("src"), F.col("artist_id").alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
 
 

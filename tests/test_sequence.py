@@ -15,7 +15,7 @@ def build(seed=11):
     for user, n in [(1, 400), (2, 30), (3, 5)]:
         t = t0
         for _ in range(n):
-            t += dt.timedelta(seconds=rng.choice([60, 600, 1800, 1801, 3600, 7200, 0]))
+            t += dt.timedelta(seconds=rng.choice([60, 600, 1800, 1800.5, 1801, 3600, 7200, 0]))
             sid += 1
             rows.append((user, sid, t))
     return rows
