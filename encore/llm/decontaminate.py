@@ -3,9 +3,10 @@
 Words become templates: numbers, units after a number and names inside a
 sentence turn into typed placeholders, case and punctuation go. Windows of five
 template words are joined on their hash. Matches of one document and item on
-one alignment belong together; they count only if the placeholders' values are
-exchanged consistently, one new value for each old one. A document contains an
-item if such matches cover at least three quarters of the item's windows.
+one alignment belong together. There, the new value that most windows give for
+an old one is its exchange, and windows with another value for it don't count.
+A document contains an item if the others cover at least three quarters of the
+item's windows.
 
 A bitmap of fixed size, built from the items, drops most windows of documents
 before the join; it lets through every window that an item has.
@@ -15,6 +16,7 @@ Null or empty texts and texts shorter than a window match nothing.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,7 +50,7 @@ def plain_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
 
 
 def template_windows(chunk: Chunk) -> tuple[np.ndarray, ...]:
-    """Windows of a chunk: document, position, template hash, and the value of the slot that leads it (0: none)."""
+    """Windows of a chunk: document, position, template hash, and the values of its words (0: no slot)."""
     w = words(chunk)
     letters, digits = (np.append(0, np.cumsum(flags[chunk.data])) for flags in (IS_LETTER, IS_DIGIT))
     has_letter, has_digit = letters[w.end] > letters[w.start], digits[w.end] > digits[w.start]
@@ -58,7 +60,7 @@ def template_windows(chunk: Chunk) -> tuple[np.ndarray, ...]:
     doc = np.searchsorted(chunk.offsets, start, "right") - 1
     n = len(values)
     if n < WINDOW:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros((0, WINDOW), np.uint64))
     after = np.zeros(n, bool)
     after[1:] = doc[1:] == doc[:-1]
     opens = ~after
@@ -74,7 +76,7 @@ def template_windows(chunk: Chunk) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(doc[WINDOW - 1 :] == doc[: n - WINDOW + 1])
     slots = np.where(number | unit | name, values, np.uint64(0))
     position = np.arange(n) - np.searchsorted(doc, doc)
-    return doc[first], position[first], SequenceHash(codes).of(first, first + WINDOW), slots[first]
+    return doc[first], position[first], SequenceHash(codes).of(first, first + WINDOW), slots[first[:, None] + np.arange(WINDOW)]
 
 
 _units = np.frombuffer(UNITS.encode(), np.uint8)
@@ -82,20 +84,41 @@ _gaps = np.flatnonzero(_units == 0x20)
 UNIT_CODES = plain_codes(_units, np.append(0, _gaps + 1), np.append(_gaps, len(_units)))
 
 
+def lists(slots: np.ndarray) -> pa.ListArray:
+    """The values in each row of a matrix, without zeros."""
+    filled = slots != 0
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(filled.sum(1))).astype(np.int32), signed(slots[filled]))
+
+
 def windows(texts: DataFrame, id_col: str, text_col: str, name: str, bitmap: np.ndarray | None = None) -> DataFrame:
-    """(name, name_pos, window, name_slot) for the windows of every text that ``bitmap`` lets through."""
+    """(name, name_pos, window, name_slots) for the windows of every text that ``bitmap`` lets through."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(1)):
-                doc, position, window, slot = template_windows(chunk)
+                doc, position, window, slots = template_windows(chunk)
                 if bitmap is not None:
                     known = maybe_in(bitmap, window)
-                    doc, position, window, slot = doc[known], position[known], window[known], slot[known]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc + chunk.first)), pa.array(position), pa.array(signed(window)), pa.array(signed(slot))], [name, f"{name}_pos", "window", f"{name}_slot"])
+                    doc, position, window, slots = doc[known], position[known], window[known], slots[known]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc + chunk.first)), pa.array(position), pa.array(signed(window)), lists(slots)], [name, f"{name}_pos", "window", f"{name}_slots"])
 
     kind = texts.schema[id_col].dataType.simpleString()
-    return texts.select(id_col, text_col).mapInArrow(cut, f"{name} {kind}, {name}_pos long, window long, {name}_slot long")
+    return texts.select(id_col, text_col).mapInArrow(cut, f"{name} {kind}, {name}_pos long, window long, {name}_slots array<long>")
+
+
+def consistent_places(hits: list[dict]) -> set[int]:
+    """Item positions of one alignment's windows that exchange every value as most windows do."""
+    votes = Counter(pair for hit in hits for pair in zip(hit["item_slots"], hit["doc_slots"]))
+    exchange = {old: new for (old, new), _ in sorted(votes.items(), key=lambda vote: (vote[1], vote[0]))}
+    return {hit["item_pos"] for hit in hits if all(exchange[old] == new for old, new in zip(hit["item_slots"], hit["doc_slots"]))}
+
+
+def found_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc, item, size, alignments) to (doc, item, share of the item's windows found)."""
+    for batch in batches:
+        places = [set().union(*map(consistent_places, alignments.as_py())) for alignments in batch.column(3)]
+        share = np.array([len(p) for p in places]) / batch.column(2).to_numpy()
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(share)], ["doc", "item", "share"])
 
 
 def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -103,15 +126,14 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     known = written(windows(items.where(F.col(item_col).isNotNull()), item_col, item_text_col, "item").distinct(), "item-windows")
     sizes = known.groupBy("item").agg(F.countDistinct("item_pos").alias("size"))
     found = windows(docs, id_col, text_col, "doc", key_bitmap(known.select("window"), BITMAP_BITS)).join(known, "window")
-    slots = F.when(F.col("item_slot") != 0, F.struct("item_slot", "doc_slot"))
-    aligned = found.groupBy("doc", "item", (F.col("doc_pos") - F.col("item_pos")).alias("shift")).agg(
-        F.collect_set("item_pos").alias("places"),
-        F.countDistinct(slots).alias("exchanges"),
-        F.countDistinct(F.when(F.col("item_slot") != 0, F.col("item_slot"))).alias("old"),
-    )
-    matched = aligned.where("exchanges = old").groupBy("doc", "item").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"))
-    share = F.size("places") / F.col("size")
-    return matched.join(sizes, "item").where(share >= COVERED).select(F.col("doc").alias(id_col), F.col("item").alias(item_col), share.alias("share"))
+    hit = F.struct("item_pos", "item_slots", "doc_slots")
+    aligned = found.groupBy("doc", "item", (F.col("doc_pos") - F.col("item_pos")).alias("shift")).agg(F.collect_set(hit).alias("hits"))
+    matched = aligned.groupBy("doc", "item").agg(F.collect_list("hits").alias("alignments")).join(sizes, "item")
+    # Exchanges are only compared where enough windows match at all.
+    matched = matched.where(F.size(F.array_distinct(F.flatten("alignments")["item_pos"])) / F.col("size") >= COVERED)
+    kinds = dict(matched.dtypes)
+    shares = matched.select("doc", "item", "size", "alignments").mapInArrow(found_shares, f"doc {kinds['doc']}, item {kinds['item']}, share double")
+    return shares.where(F.col("share") >= COVERED).select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "share")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

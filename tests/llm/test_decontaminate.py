@@ -17,3 +17,13 @@ def test_items_are_found_with_other_values_but_not_with_mixed_ones(frame):
     assert {(r.doc_id, r.item_id) for r in found if r.doc_id != 2} == {(1, 70), (3, 70), (9, 70), (None, 70), (10, 73), (12, 70)}
     assert contained_items(docs.where("false"), items).count() == 0
     assert contained_items(docs, items.where("false")).count() == 0
+
+
+def test_one_edited_value_costs_only_its_own_windows(frame):
+    words = [f"word{i}" for i in range(60)]
+    words[10] = words[40] = "12"
+    words[25] = words[50] = "Peter"
+    item = " ".join(words)
+    docs = frame([(1, item.replace("12", "13", 1)), (2, item.replace("Peter", "Petre", 1)), (3, item.replace(" 12 ", " 7 ").replace("Peter", "Olga", 1))])
+    found = contained_items(docs, frame([(70, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: round(r.share * 56) for r in found} == {1: 51, 2: 51, 3: 51}
