@@ -14,7 +14,7 @@ def test_items_are_found_with_other_values_but_not_with_mixed_ones(frame):
     ])
     items = frame([(70, ITEM), (71, None), (72, "too short"), (73, mixed), (None, ITEM), (70, ITEM)], "item_id long, text string")
     found = contained_items(docs, items).collect()
-    assert {(r.doc_id, r.item_id) for r in found if r.doc_id != 2} == {(1, 70), (3, 70), (9, 70), (None, 70), (10, 73), (12, 70)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 70), (2, 70), (3, 70), (9, 70), (None, 70), (10, 73), (12, 70)}
     assert contained_items(docs.where("false"), items).count() == 0
     assert contained_items(docs, items.where("false")).count() == 0
 
@@ -27,3 +27,11 @@ def test_one_edited_value_costs_only_its_own_windows(frame):
     docs = frame([(1, item.replace("12", "13", 1)), (2, item.replace("Peter", "Petre", 1)), (3, item.replace(" 12 ", " 7 ").replace("Peter", "Olga", 1))])
     found = contained_items(docs, frame([(70, item)], "item_id long, text string")).collect()
     assert {r.doc_id: round(r.share * 56) for r in found} == {1: 51, 2: 51, 3: 51}
+
+
+def test_letter_case_and_names_that_start_sentences_do_not_hide_an_item(frame):
+    names = "At noon Anna Maria Smith and John Paul Jones of New York met Peter Brown near the Old Town Hall in Évian où l'été"
+    starts = "Peter buys six red apples. Peter eats two of them. Peter sells the rest at noon. How many did he sell then?"
+    docs = frame([(1, names.lower()), (2, names.upper()), (3, starts.replace("Peter", "Maria")), (4, starts.replace("Peter", "Maria").lower()), (5, "ALL OF THESE WORDS ARE LOUD BUT NONE OF THEM BELONGS TO ANY ITEM")])
+    items = frame([(70, names), (71, starts), (72, "EVERY WORD OF THIS ITEM HAS ONLY CAPITAL LETTERS")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contained_items(docs, items).collect()} == {(1, 70), (2, 70), (3, 71), (4, 71)}
