@@ -1,10 +1,10 @@
 """Remove passages that an earlier document already holds.
 
-Seed and extend: documents meet on winnowed anchors, grams of words that are
-the smallest of their surroundings. Around each anchor the match is extended to
-both sides. Where the whole span around an anchor is equal, all its occurrences
-but the first go at once; where spans with one anchor differ, the first of each
-kind are compared window by window of ``WIDTH`` words, and later ones go.
+Windows of ``WIDTH`` words are compared, and neighbouring ones with the same
+anchor, the gram of words with the smallest hash in them, form a span. Where a
+whole span is equal, all its occurrences but the first go at once; where spans
+with one anchor differ, the first of each kind are cut into their windows, which
+are grouped by hash, and all but the first of each window go.
 Overlapping windows add up to maximal repeats. Windows are judged on the input.
 
 First means the smallest id, then the earliest place. Null and empty texts have
