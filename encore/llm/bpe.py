@@ -10,6 +10,12 @@ of merges, and a recursive query contracts the leftmost pair of minimum rank
 of every piece until none can be merged. An ordered aggregation of token bytes
 decodes the ids.
 
+A very long piece is encoded in windows that overlap by half, and these are
+joined at a token that both have. That gives the piece's own ids: a sequence of
+tokens is the one that BPE finds exactly if this holds for each two neighbours,
+and all neighbours come from one window. Windows without a common token are
+doubled in width.
+
 A null or empty text has no ids. Texts are valid UTF-8, as Spark stores them.
 """
 
@@ -35,10 +41,12 @@ from encore.sources.landing import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPACE, LETTER, NUMBER, OTHER = range(4)
 # Distinct pieces remembered by one Python worker before it starts anew.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 200_000
+# Bytes of text encoded at a time, and of a longer piece's windows.
+TEXT_BYTES, WINDOW = 1 << 19, 512
 
 # Rows that one recursive query may produce; longer contractions go on in the next query.
-STEP_ROWS = 8_000_000
+STEP_ROWS = 1_000_000
 
 # Each step joins neighbouring tokens with the merges and contracts one pair of every piece:
 # the one with the smallest rank, the leftmost of several. ``key`` orders pairs that way.
@@ -111,6 +119,8 @@ class Codec:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
         self.ranks = ranks
         self.bytes_ids = np.array([ranks[bytes([i])] for i in range(256)])
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(t) for t in ranks]
         merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self.tables = {
             "merges": pd.DataFrame(merges, columns=["a", "b", "merged"], dtype="int32"),
@@ -124,7 +134,7 @@ class Codec:
         """Free what earlier partitions left in this process."""
         if self.db:
             self.db.close()
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "100MB"})
         for name, frame in self.tables.items():
             self.db.register("given", frame)
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
@@ -137,6 +147,42 @@ class Codec:
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces in one array, and how many each piece has."""
+        ids, counts = self.contract([p if len(p) <= WINDOW else b"" for p in pieces])
+        long = {i: self.encode_long(p) for i, p in enumerate(pieces) if len(p) > WINDOW}
+        if long:
+            parts = np.split(ids, np.cumsum(counts)[:-1])
+            parts = [long.get(i, own) for i, own in enumerate(parts)]
+            ids, counts = np.concatenate(parts), np.array([len(own) for own in parts])
+        return ids, counts
+
+    def encode_long(self, piece: bytes, width: int = WINDOW) -> np.ndarray:
+        """Token ids of one piece from those of its windows."""
+        half, out, before, first = width // 2, [], np.zeros(0, np.int64), np.zeros(0, np.int64)
+        starts = range(0, max(1, len(piece) - half), half)
+        at_once = max(1, TEXT_BYTES // width)
+        for lo in range(0, len(starts), at_once):
+            group = starts[lo : lo + at_once]
+            ids, counts = self.contract([piece[a : a + width] for a in group])
+            for a, own in zip(group, np.split(ids, np.cumsum(counts)[:-1])):
+                start = a + np.cumsum(self.sizes[own]) - self.sizes[own]
+                if a:
+                    common = first[self.same(first, before, start, own)]
+                    if not len(common):
+                        return self.encode_long(piece, 2 * width)
+                    cut = common[len(common) // 2]
+                    out.append(before[first < cut])
+                    start, own = start[start >= cut], own[start >= cut]
+                before, first = own, start
+        return np.concatenate([*out, before])
+
+    @staticmethod
+    def same(first: np.ndarray, before: np.ndarray, start: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Which tokens of one window start in another one, too, and are equal there."""
+        at = np.minimum(np.searchsorted(start, first), len(start) - 1)
+        return (start[at] == first) & (own[at] == before)
+
+    def contract(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of pieces, each contracted as a whole, and how many each piece has."""
         whole = np.array([self.ranks.get(p, -1) for p in pieces], np.int64)
         rest = np.flatnonzero(whole < 0)
         size = np.array([len(pieces[i]) for i in rest], np.int64)
@@ -197,7 +243,7 @@ def each_chunk(docs: DataFrame, path: str, id_col: str, text_col: str, columns:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(1), 2 << 20):
+            for chunk in chunks(batch.column(1), TEXT_BYTES):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.first, len(chunk)), *convert(chunk, codec(path))], ["id", *[c.split()[0] for c in columns.split(", ")]])
         codec(path).reset()
 

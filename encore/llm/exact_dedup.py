@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.tables import written
+from encore.llm.tables import free_name, written
 from encore.sources.landing import read_table
 
 
@@ -77,4 +77,5 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     dropped, repeated = groups.where("not stays or rows > 1"), groups.where("stays and rows > 1")
     once = docs.join(dropped, (docs[id_col] == dropped["copy_id"]) & (digest == dropped["copy_digest"]), "left_anti")
     again = docs.join(repeated, (docs[id_col] == repeated["copy_id"]) & (digest == repeated["copy_digest"]), "left_semi")
-    return once.unionByName(again.dropDuplicates([id_col]))
+    mark = free_name(docs, "digest")
+    return once.unionByName(again.withColumn(mark, digest).dropDuplicates([id_col, mark]).drop(mark))

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from encore.llm.flat import Chunk, SequenceHash, byte_hash, chunks, mix, words
 from encore.llm.labels import held_out, training_labels
+from encore.llm.tables import free_name
 from encore.sources.landing import read_table
 
 BUCKETS = 1 << 17
@@ -141,4 +142,5 @@ def drop_poor(docs: DataFrame, labels: DataFrame, accepted: float = ACCEPTED, id
     model = train(docs, labels, rows=TRAINING_ROWS, id_col=id_col, text_col=text_col)
     if not model.weights.any():
         return docs
-    return with_scores(docs, model, "quality_score", text_col).where(F.col("quality_score") >= accepted).select(docs.columns)
+    score = free_name(docs, "quality_score")
+    return with_scores(docs, model, score, text_col).where(F.col(score) >= accepted).drop(score)

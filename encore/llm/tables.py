@@ -29,3 +29,11 @@ def discard(table: DataFrame) -> None:
     spark = table.sparkSession
     folder = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

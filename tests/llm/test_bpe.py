@@ -38,6 +38,13 @@ def test_any_texts_encode_as_the_public_library_does(known, texts):
     assert encoded(texts) == [known.encode_ordinary(t) for t in texts]
 
 
+def test_long_words_encode_as_the_public_library_does(known):
+    rng = np.random.default_rng(4)
+    letters = ["".join(map(chr, rng.choice([*range(97, 123), 233, 26085], size, p=[0.035] * 26 + [0.05, 0.04]))) for size in (600, 5000, 100_000)]
+    for text in (*letters, "a" * 3001, "ab" * 2000, "=" * 5003, " " * 1500 + "x", "the" * 900 + "n", "é" * 999, "antidisestablishment" * 70):
+        assert encoded([text]) == [known.encode_ordinary(text)]
+
+
 def test_digests_of_a_table(frame, known):
     rows = [(i, t) for i, t in enumerate([*ODD, None, "a b"])]
     got = {r[0]: tuple(r)[1:] for r in token_digests(frame(rows), rank_file()).collect()}

@@ -29,6 +29,13 @@ def test_one_row_of_each_text_stays(frame):
     assert kept.where("doc_id is null").count() == 2
 
 
+def test_one_id_with_several_repeated_texts_keeps_each_text(frame):
+    rows = [(1, "A"), (1, "A"), (1, "B"), (1, "B"), (2, None), (2, "")]
+    kept = drop_copies(frame(rows).withColumnRenamed("id", "digest"))
+    assert kept.columns == ["doc_id", "text", "digest"]
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(1, "A"), (1, "B"), (2, "")]
+
+
 def test_no_rows(frame):
     assert copy_groups(frame([])).count() == 0
     assert drop_copies(frame([])).count() == 0

@@ -47,6 +47,15 @@ def test_quality_separates_held_out_texts(tables):
     assert accuracy(rows, scores, 0.5) > 0.95
 
 
+def test_rejecting_texts_keeps_columns_named_like_the_score(tables):
+    rows = invented(300, lambda w: [x.upper() + "!!" for x in w])
+    docs, labels = tables(rows)
+    docs = docs.selectExpr("doc_id", "text", "7.0D as Quality_Score", "text as copy")
+    kept = quality.drop_poor(docs, labels.withColumnRenamed("label", "quality"))
+    assert kept.columns == docs.columns
+    assert 0 < kept.count() < docs.count() and {r[0] for r in kept.select("Quality_Score").distinct().collect()} == {7.0}
+
+
 def test_quality_features_do_not_depend_on_neighbouring_texts():
     model = quality.SubwordModel(quality.np.random.default_rng(1).normal(size=quality.BUCKETS), 0.1)
     texts = ["a", "", "one two two", " x ", "é", "abc", "last words"]
