@@ -19,9 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.filters import split_by_keys
 from encore.llm.tables import free_name, written
 from encore.sources.landing import read_table
 
+# Bits of the filter for rows that may be copies.
+BITMAP_BITS = 1 << 26
+
 
 def misra_gries(values: Iterator[pd.Series], counters: int) -> pd.Series:
     """Counts of at most ``counters`` values, each too low by at most rows / (counters + 1)."""
@@ -71,11 +75,11 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each text; rows without an id stay."""
     groups = copy_groups(docs.where(F.col(id_col).isNotNull()), id_col, text_col).where("group_size > 1")
-    groups = groups.groupBy(F.col(id_col).alias("copy_id"), F.col("text_sha256").alias("copy_digest"))
-    groups = written(groups.agg(F.max("kept").alias("stays"), F.count(F.lit(1)).alias("rows")), "copies")
-    digest = F.sha2(F.coalesce(docs[text_col], F.lit("")).cast("binary"), 256)
-    dropped, repeated = groups.where("not stays or rows > 1"), groups.where("stays and rows > 1")
-    once = docs.join(dropped, (docs[id_col] == dropped["copy_id"]) & (digest == dropped["copy_digest"]), "left_anti")
-    again = docs.join(repeated, (docs[id_col] == repeated["copy_id"]) & (digest == repeated["copy_digest"]), "left_semi")
-    mark = free_name(docs, "digest")
-    return once.unionByName(again.withColumn(mark, digest).dropDuplicates([id_col, mark]).drop(mark))
+    groups = written(groups.select(F.col(id_col).alias("copy_id"), F.col("text_sha256").alias("copy_digest"), "kept"), "copies")
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
+    key = F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col, digest))
+    copies, others = split_by_keys(docs, key, groups.select(F.xxhash64("copy_id", "copy_digest")), BITMAP_BITS)
+    mark, dropped = free_name(docs, "digest"), groups.where("not kept")
+    copies = copies.withColumn(mark, digest)
+    copies = copies.join(dropped, (copies[id_col] == dropped["copy_id"]) & (copies[mark] == dropped["copy_digest"]), "left_anti")
+    return others.unionByName(copies.dropDuplicates([id_col, mark]).drop(mark))

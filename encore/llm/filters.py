@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.flat import Chunk, chunks
@@ -37,6 +37,26 @@ def maybe_in(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def split_by_keys(docs: DataFrame, key: Column, keys: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose key may be in the single column of ``keys``, and all others.
+
+    Only the first part has to be shuffled to meet ``keys``, so most texts stay where
+    they are read. Rows without a key belong to the second part.
+    """
+    bitmap = docs.sparkSession.sparkContext.broadcast(key_bitmap(keys, bits))
+
+    def part(wanted: bool) -> DataFrame:
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own = batch.column(batch.num_columns - 1)
+                hit = maybe_in(bitmap.value, own.fill_null(0).to_numpy().view(np.uint64)) & own.is_valid().to_numpy(zero_copy_only=False)
+                yield batch.select(range(batch.num_columns - 1)).filter(pa.array(hit == wanted))
+
+        return docs.select("*", key.alias("key")).mapInArrow(choose, docs.schema)
+
+    return part(True), part(False)
+
+
 def repeated_keys(texts: DataFrame, keys_of: Callable[[Chunk], np.ndarray], bits: int) -> np.ndarray:
     """Set one bit for every key that ``keys_of`` gives more than once over the single string column.
 

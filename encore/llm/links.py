@@ -95,12 +95,17 @@ def within_bound(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (bit_rows(batch.column(i)) for i in (4, 5))
-            yield batch.select([0, 1]).filter(pa.array(rule.may_link(batch.column(2).to_numpy(), batch.column(3).to_numpy(), x, y)))
+            for x, y in ((4, 5), (6, 7)):
+                both = np.asarray(batch.column(x).is_valid()) & np.asarray(batch.column(y).is_valid())
+                some = batch.filter(pa.array(both))
+                near = rule.may_link(some.column(2).to_numpy(), some.column(3).to_numpy(), bit_rows(some.column(x)), bit_rows(some.column(y)))
+                both[both] = ~near
+                batch = batch.filter(pa.array(~both))
+            yield batch.select([0, 1])
 
     rows = pairs.join(sets.alias("x"), F.expr("a = x.id")).join(sets.alias("y"), F.expr("b = y.id"))
     kind = sets.schema["id"].dataType.simpleString()
-    return rows.selectExpr("a", "b", "x.n", "y.n as m", "x.bits", "y.bits as bits2").mapInArrow(check, f"a {kind}, b {kind}")
+    return rows.selectExpr("a", "b", "x.n", "y.n as m", "x.bits", "y.bits as bits2", "x.wide", "y.wide as wide2").mapInArrow(check, f"a {kind}, b {kind}")
 
 
 def texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
@@ -202,7 +207,7 @@ def joining_links(rows: DataFrame, rule: Rule) -> DataFrame:
 
 def distinct_tiles(tiles: DataFrame) -> DataFrame:
     """One of several tiles with the same documents: the smallest key, so that a repeated task chooses the same."""
-    return tiles.groupBy("band", "rows", "who0", "who1").agg(F.min("key").alias("key"))
+    return tiles.groupBy(*[c for c in tiles.columns if c != "key"]).agg(F.min("key").alias("key"))
 
 
 def equal_sets(every: DataFrame) -> DataFrame:
@@ -245,8 +250,8 @@ def groups(every: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
     who = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"who{i}") for i in (0, 1)]
     sizes = F.count(F.lit(1)).alias("rows"), F.sum("n").alias("shingles"), F.min("component").alias("low"), F.max("component").alias("high")
     found = rows.groupBy("key", "band").agg(*sizes, *who).where("low < high")
-    pieces = F.greatest(F.ceil(F.col("rows") / TILE_ROWS), F.ceil(F.col("shingles") / TILE_SHINGLES))
-    pieces = distinct_tiles(found).join(found.select("key", "band", pieces.alias("pieces")), ["key", "band"]).select("key", "band", "pieces")
+    pieces = F.greatest(F.ceil(F.col("rows") / TILE_ROWS), F.ceil(F.col("shingles") / TILE_SHINGLES)).alias("pieces")
+    pieces = distinct_tiles(found.select("key", "band", "rows", "who0", "who1", pieces)).select("key", "band", "pieces")
     own = F.pmod(F.xxhash64("id"), F.col("pieces"))
     rows = rows.join(pieces, ["key", "band"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
     wide = F.lit(False) if rule.wide_from is None else F.col("band") >= int(np.log(rule.wide_from) / step) + 2
@@ -257,7 +262,7 @@ def groups(every: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
     for chosen, bits in (("not is_wide", "bits"), ("is_wide", "wide")):
         part = rows.where(chosen).drop("is_wide").join(sets.select("id", F.col(bits).alias("bits")), "id")
         near = written(possible(part.repartition("tile").sortWithinPartitions("tile", "n"), rule), "possible-links")
-        again = near.groupBy("tile").agg(F.count(F.lit(1)).alias("rows"), *who).select(F.col("tile").alias("key"), F.lit(0).alias("band"), "rows", "who0", "who1")
+        again = near.groupBy("tile").agg(F.count(F.lit(1)).alias("rows"), *who).select(F.col("tile").alias("key"), "rows", "who0", "who1")
         near = near.join(distinct_tiles(again).select(F.col("key").alias("tile")), "tile", "left_semi")
         near = near.join(texts_of(near.select("id"), docs), "id")
         further.append(written(joining_links(near.repartition("tile").sortWithinPartitions("tile", "n", "id"), rule), "joining-links"))
