@@ -6,7 +6,9 @@ and never the audit columns (``extracted_at``, ``ingested_at``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.cleaning import clean_track_name, duration_band, upper_name
@@ -29,15 +31,20 @@ def silver_columns(spec: TableSpec) -> list[str]:
     return cols
 
 
-def compare_columns(spec: TableSpec) -> list[str]:
-    """Columns compared by the merge: every silver column except the key and
-    the ingestion time (the hash is derived from the others)."""
-    return [c for c in silver_columns(spec) if c != spec.key]
+def compare_columns(spec: TableSpec, columns: Sequence[str] | None = None) -> list[str]:
+    """Columns compared by the merge: every silver column except the key, the
+    audit columns and ignored ones (the hash is derived from the others).
+
+    ``columns`` are those of a conformed frame, which may hold more than the table's own."""
+    audit = (*spec.keys, *spec.ignored, HASH, INGESTED_AT, EXTRACTED_AT)
+    return [c for c in columns or silver_columns(spec) if c not in audit]
 
 
 def conform(df: DataFrame, spec: TableSpec, track_artists: DataFrame | None = None) -> DataFrame:
     """Clean a landed frame and add derived columns and ``hash_diff``.
 
+    Columns that the source has added follow those of the table and take part in
+    the hash; columns that the landed files still lack are left out.
     ``extracted_at`` is kept for choosing among versions; callers drop it.
     Plays need ``track_artists`` (track_id, artist_id; one row per track),
     left-joined so that plays of unknown or NULL tracks are kept with a NULL
@@ -55,14 +62,35 @@ def conform(df: DataFrame, spec: TableSpec, track_artists: DataFrame | None = No
             raise ValueError("plays need the silver track table for artist_id")
         ta = track_artists.select(F.col("track_id").alias("_tid"), F.col("artist_id"))
         out = out.join(ta, out["track_id"] == ta["_tid"], "left").drop("_tid")
-    cols = silver_columns(spec)
+    cols = [c for c in silver_columns(spec) if c in out.columns]
+    cols += [c for c in df.columns if c not in (*cols, EXTRACTED_AT)]
     out = out.select(*cols, EXTRACTED_AT)
-    return out.withColumn(HASH, hash_diff([c for c in cols if c != spec.key]))
+    return out.withColumn(HASH, hash_diff(compare_columns(spec, cols)))
+
 
+class RepeatedKeyError(ValueError):
+    """An extract that should hold every key once repeats one."""
 
-def choose_per_key(conformed: DataFrame, spec: TableSpec, per_extract: bool) -> DataFrame:
+
+def choose_per_key(conformed: DataFrame, spec: TableSpec, per_extract: bool, on_duplicate: str = "latest") -> DataFrame:
     """One row per key (and per extract when ``per_extract``): the latest
-    watermark, NULL lowest, then the latest extract, then the greater hash."""
-    keys = [spec.key, EXTRACTED_AT] if per_extract else [spec.key]
+    watermark, NULL lowest, then the latest extract, then the greater hash.
+
+    With ``on_duplicate="error"`` an extract that repeats a key raises
+    ``RepeatedKeyError`` instead, before anything is written."""
+    if on_duplicate == "error" and not conformed.groupBy(*spec.keys, EXTRACTED_AT).count().where("count > 1").isEmpty():
+        raise RepeatedKeyError(f"an extract of {spec.name} holds a key more than once")
+    keys = [*spec.keys, EXTRACTED_AT] if per_extract else list(spec.keys)
     order = [as_watermark_ts(spec.watermark, spec.watermark_is_date), F.col(EXTRACTED_AT), F.col(HASH)]
     return latest_per_key(conformed, keys, order)
+
+
+def without_older(chosen: DataFrame, spec: TableSpec) -> DataFrame:
+    """Refuse rows with a lower watermark than any that their key had in an earlier extract.
+
+    ``chosen`` has one row per key and extract, the one with the extract's highest
+    watermark. NULL is lower than any time; equal watermarks pass.
+    """
+    highest = F.max(spec.watermark).over(Window.partitionBy(*spec.keys).orderBy(EXTRACTED_AT).rowsBetween(Window.unboundedPreceding, -1))
+    passes = F.col("_highest").isNull() | F.coalesce(F.col(spec.watermark) >= F.col("_highest"), F.lit(False))
+    return chosen.withColumn("_highest", highest).where(passes).drop("_highest")

@@ -18,6 +18,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType, Ti
 
 from encore.operators.keys import assign_dense_ids
 from encore.operators.merge import BROADCAST_KEY_LIMIT, null_safe_match, small_side
+from encore.sources.drift import widened_to
 
 IS_CURRENT = "is_current"
 START = "active_start_date_time"
@@ -57,7 +58,10 @@ def scd2_apply(
     consecutive keys above the current maximum.
     """
     keys = list(keys)
-    silver_cols = [c for c in changes.columns]
+    # Columns that the silver table has gained are NULL in versions from before.
+    history = widened_to(history, history_schema(changes.schema, sk_col))
+    silver_cols = [c for c in history.columns if c not in (sk_col, IS_CURRENT, START, END)]
+    changes = widened_to(changes, history.select(*silver_cols).schema)
     start = F.col(start_col).cast("timestamp")
     w = Window.partitionBy(*keys).orderBy(start)
     new = (

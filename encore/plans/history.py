@@ -10,15 +10,20 @@ what the incremental warehouse run does on new extracts (see ``warehouse``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import scd2
 from encore.operators.asof import join_intervals
 from encore.operators.current import latest_per_key
-from encore.operators.conform import HASH, INGESTED_AT, choose_per_key, compare_columns, conform, silver_columns
-from encore.operators.merge import upsert_in_order
+from encore.operators.conform import HASH, INGESTED_AT, choose_per_key, compare_columns, conform, silver_columns, without_older
+from encore.operators.merge import null_safe_match, upsert_in_order
+from encore.sources.bronze import read_by_schema
 from encore.plans.common import history_sql
+from encore.sources.drift import union_widened
 from encore.sources.landing import read_table
 from encore.sources.store import SnapshotTable
 from encore.session import new_work_dir
@@ -35,12 +40,21 @@ def _empty_like(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*cols).limit(0)
 
 
-def replay_changes(landed: DataFrame, spec: TableSpec, track_history: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def replay_changes(
+    landed: DataFrame | Sequence[DataFrame], spec: TableSpec, track_history: DataFrame | None = None, on_duplicate: str = "latest"
+) -> tuple[DataFrame, DataFrame]:
     """Silver replay of every extract in order, each with its own clock.
 
+    ``landed`` may be several frames whose columns differ, as the source gains
+    columns over time. Rows are chosen and hashed with the columns that their
+    own extract has; earlier rows hold NULL in later columns.
+
     Returns ``(final_silver, changes)``; ``changes`` holds every inserted or
     replaced silver row stamped with the clock of its extract.
     """
+    if not isinstance(landed, DataFrame):
+        chosen = union_widened([choose_per_key(conform(frame, spec), spec, True, on_duplicate) for frame in landed])
+        return _replayed(chosen, spec)
     frame = landed
     if spec.name == "plays":
         if track_history is None:
@@ -57,11 +71,18 @@ def replay_changes(landed: DataFrame, spec: TableSpec, track_history: DataFrame
             ["artist_id"],
         )
     conformed = conform(frame, spec)
-    chosen = choose_per_key(conformed, spec, per_extract=True)
+    return _replayed(choose_per_key(conformed, spec, True, on_duplicate), spec)
+
+
+def _replayed(chosen: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Apply one row per key and extract in order to an empty table."""
+    if spec.refuse_older:
+        chosen = without_older(chosen, spec)
+    compare = compare_columns(spec, chosen.columns)
     chosen = chosen.withColumn(INGESTED_AT, F.col(EXTRACTED_AT).cast("timestamp")).drop(EXTRACTED_AT)
-    cols = silver_columns(spec) + [HASH, INGESTED_AT]
+    cols = [c for c in chosen.columns if c not in (HASH, INGESTED_AT)] + [HASH, INGESTED_AT]
     chosen = chosen.select(*cols)
-    return upsert_in_order(_empty_like(chosen, cols), chosen, [spec.key], compare_columns(spec))
+    return upsert_in_order(_empty_like(chosen, cols), chosen, list(spec.keys), compare)
 
 
 def replay_silver(landed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -73,7 +94,7 @@ def build_history(changes: DataFrame, spec: TableSpec) -> DataFrame:
     sk = sk_column(spec)
     spark = changes.sparkSession
     empty = spark.createDataFrame([], scd2.history_schema(changes.schema, sk))
-    return scd2.scd2_apply(empty, changes, [spec.key], sk)
+    return scd2.scd2_apply(empty, changes, list(spec.keys), sk)
 
 
 def replay_history(
@@ -82,6 +103,8 @@ def replay_history(
     spec: TableSpec,
     work_dir: str | None = None,
     track_history: DataFrame | None = None,
+    landed: DataFrame | Sequence[DataFrame] | None = None,
+    on_duplicate: str = "latest",
 ) -> tuple[DataFrame, DataFrame]:
     """Replay a table's extracts into silver and history tables.
 
@@ -92,19 +115,19 @@ def replay_history(
     work = work_dir or new_work_dir(spark, f"history-{spec.name}")
     if spec.name == "plays" and track_history is None:
         track_history, _ = replay_history(spark, data_dir, TRACKS, work)
-    landed = read_table(spark, data_dir, spec.name)
-    _, changes = replay_changes(landed, spec, track_history)
+    landed = read_table(spark, data_dir, spec.name) if landed is None else landed
+    _, changes = replay_changes(landed, spec, track_history, on_duplicate)
     changes_path = f"{work}/silver_changes/{spec.name}"
     changes.write.mode("overwrite").parquet(changes_path)
     changes = spark.read.parquet(changes_path)
     # From an empty start, a key's final silver row is its last change; taking
     # it from the written change log avoids running the replay a second time.
     silver_table = SnapshotTable(spark, f"{work}/silver/{spec.name}")
-    silver_table.commit(latest_per_key(changes, [spec.key], [F.col(INGESTED_AT)]))
+    silver_table.commit(latest_per_key(changes, list(spec.keys), [F.col(INGESTED_AT)]))
     gold = SnapshotTable(spark, f"{work}/gold/{spec.name}")
     sk = sk_column(spec)
     gold.create_if_absent(scd2.history_schema(changes.schema, sk))
-    history = scd2.scd2_apply(gold.read(), changes, [spec.key], sk)
+    history = scd2.scd2_apply(gold.read(), changes, list(spec.keys), sk)
     gold.commit(history)
     return gold.read(), silver_table.read()
 
@@ -114,6 +137,30 @@ def gold_listeners_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_history(spark, data_dir, LISTENERS)[0]
 
 
+def business_change_history(spark: SparkSession, data_dir: str, on_duplicate: str = "latest") -> DataFrame:
+    """Every version of every listener in which more than the update time changed; rows that land late are refused."""
+    spec = replace(LISTENERS, ignored=("updated_at",), refuse_older=True)
+    return replay_history(spark, data_dir, spec, on_duplicate=on_duplicate)[0]
+
+
+def widening_history(spark: SparkSession, bronze_root: str, spec: TableSpec) -> DataFrame:
+    """Every version of a table whose later extracts may have columns that earlier ones lack."""
+    return replay_history(spark, bronze_root, spec, landed=read_by_schema(spark, bronze_root, spec.name))[0]
+
+
+def expire_deleted(history: DataFrame, present: DataFrame, keys: Sequence[str], run_ts: str) -> DataFrame:
+    """Close the open versions of keys that are missing from the source's complete key list.
+
+    Everything else stays as it is; a further run, also with a later clock, finds
+    no open version to close.
+    """
+    here = present.select(*keys).distinct().withColumn("_here", F.lit(True)).alias("p")
+    rows = history.alias("h").join(here, null_safe_match("h", "p", keys), "left")
+    gone = F.col(f"h.{scd2.IS_CURRENT}") & F.col("p._here").isNull()
+    new = {scd2.IS_CURRENT: F.lit(False), scd2.END: F.lit(run_ts).cast("timestamp")}
+    return rows.select(*[(F.when(gone, new[c]).otherwise(F.col(f"h.{c}")).alias(c) if c in new else F.col(f"h.{c}")) for c in history.columns])
+
+
 def gold_artists_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every artist from the daily extracts."""
     return replay_history(spark, data_dir, ARTISTS)[0]

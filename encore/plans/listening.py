@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.operators import scd2
 from encore.operators.asof import join_intervals
 from encore.operators.current import latest_per_key
 from encore.operators.sequence import session_starts
 from encore.operators.sketches import heavy_hitters
 from encore.plans.common import current
+from encore.plans.history import replay_history, sk_column
 from encore.sources.landing import read_table
-from encore.tables import EXTRACTED_AT
+from encore.tables import ARTISTS, EXTRACTED_AT, LISTENERS, TRACKS
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -54,6 +56,33 @@ def daily_play_anomalies(spark: SparkSession, data_dir: str, window_days: int =
     return out.withColumn("is_anomaly", anomaly)
 
 
+def plays_star_at_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every play with the listener, track and artist versions in force when it happened.
+
+    The artist is that of the track's version at the play. Keys are NULL where no version was in force.
+    """
+    rows = current(spark, data_dir, "plays").select("stream_id", "user_id", "track_id", "stream_timestamp", "listen_duration")
+    latest = rows.agg(F.max(F.col("stream_timestamp").cast("timestamp"))).first()[0]
+    for spec, start, more in ((LISTENERS, "listener_from", []), (TRACKS, "track_from", ["artist_id"]), (ARTISTS, "artist_from", [])):
+        versions = replay_history(spark, data_dir, spec)[0].withColumnRenamed(scd2.START, start)
+        rows = join_intervals(rows, versions, spec.key, "stream_timestamp", start, scd2.END, [sk_column(spec), start, *more], horizon=latest)
+    return rows.select(
+        "stream_id", "user_id", "track_id", "artist_id", "stream_timestamp", "listen_duration",
+        "listeners_sk", "listener_from", "tracks_sk", "track_from", "artists_sk", "artist_from",
+    )
+
+
+def listener_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listeners of each starting month still listen in each later month?"""
+    plays = current(spark, data_dir, "plays", ["user_id"]).where("user_id is not null and stream_timestamp is not null")
+    months = plays.select("user_id", F.to_date(F.date_trunc("month", "stream_timestamp")).alias("month")).distinct()
+    cohorts = months.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    active = months.join(cohorts, "user_id").groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("active_listeners"))
+    size = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("_size"))
+    return active.join(size, "cohort_month").select("cohort_month", "months_since", "active_listeners", (F.col("active_listeners") / F.col("_size")).alias("retention"))
+
+
 def plays_by_plan_at_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per month by the plan the listener held when the play happened."""
     plays = current(spark, data_dir, "plays", ["user_id", "listen_duration"])

@@ -20,6 +20,7 @@ from encore.operators.conform import HASH, INGESTED_AT, choose_per_key, compare_
 from encore.operators.merge import merge_upsert, upsert_in_order
 from encore.plans.common import silver_sql
 from encore.sources.bronze import land_extract
+from encore.sources.drift import widened_to
 from encore.sources.landing import read_table
 from encore.sources.store import SnapshotTable
 from encore.session import new_work_dir
@@ -48,8 +49,10 @@ def silver_schema(spark: SparkSession, landed_schema: StructType, spec: TableSpe
             out.append(StructField(c, StringType(), True))
         elif spec.name == "plays" and c == "artist_id":
             out.append(StructField(c, fields.get("track_id").dataType, True))
-        else:
+        elif c in fields:
             out.append(fields[c])
+    # Columns that the source has added follow those of the table.
+    out += [f for f in landed_schema if f.name not in (*silver_columns(spec), EXTRACTED_AT)]
     return StructType(out + [StructField(HASH, StringType(), True), StructField(INGESTED_AT, TimestampType(), True)])
 
 
@@ -89,6 +92,7 @@ class SilverStream:
 
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
             state = self.table.read(batch_id) if batch_id in self.table.versions() else self.table.read()
+            state = widened_to(state, schema)
             if spec.name == "plays" and track_intervals is not None:
                 from encore.operators.asof import join_intervals
 
@@ -100,7 +104,7 @@ class SilverStream:
                 new_state, changes = state.unionByName(rows), rows
             elif clock:
                 chosen = choose_per_key(conformed, spec, per_extract=False).drop(EXTRACTED_AT)
-                new_state = merge_upsert(state, chosen, [spec.key], compare_columns(spec), F.lit(clock).cast("timestamp"))
+                new_state = merge_upsert(state, chosen, list(spec.keys), compare_columns(spec, schema.fieldNames()), F.lit(clock).cast("timestamp"))
                 # Write the snapshot first; the rows this run stamped are read back from it.
                 new_state.write.mode("overwrite").parquet(self.table.version_path(batch_id + 1))
                 new_state = self.spark.read.parquet(self.table.version_path(batch_id + 1))
@@ -108,7 +112,7 @@ class SilverStream:
             else:
                 chosen = choose_per_key(conformed, spec, per_extract=True)
                 chosen = chosen.withColumn(INGESTED_AT, F.col(EXTRACTED_AT).cast("timestamp")).drop(EXTRACTED_AT)
-                new_state, changes = upsert_in_order(state, chosen.select(*schema.fieldNames()), [spec.key], compare_columns(spec))
+                new_state, changes = upsert_in_order(state, chosen.select(*schema.fieldNames()), list(spec.keys), compare_columns(spec, schema.fieldNames()))
             changes.write.mode("overwrite").parquet(f"{self.changes_dir}/batch={batch_id:08d}")
             if not (clock and spec.keeps_history):
                 new_state.write.mode("overwrite").parquet(self.table.version_path(batch_id + 1))
@@ -131,7 +135,7 @@ class SilverStream:
 
         if not list_children(self.spark, self.changes_dir):
             return None
-        return self.spark.read.parquet(self.changes_dir).drop("batch")
+        return self.spark.read.option("mergeSchema", "true").parquet(self.changes_dir).drop("batch")
 
 
 def _land_all(spark: SparkSession, landed: DataFrame, bronze_root: str, table: str, stamp: datetime) -> None:

@@ -45,6 +45,15 @@ def read_bronze(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").parquet(f"{root.rstrip('/')}/{table}")
 
 
+def read_by_schema(spark: SparkSession, root: str, table: str) -> list[DataFrame]:
+    """The landed extracts of a table, one frame for each set of columns that they have."""
+    base, groups = f"{root.rstrip('/')}/{table}", {}
+    for name in landed_extracts(spark, root, table):
+        columns = spark.read.parquet(f"{base}/{name}").schema
+        groups.setdefault(columns.json(), (columns, []))[1].append(f"{base}/{name}")
+    return [spark.read.schema(columns).parquet(*paths) for columns, paths in groups.values()]
+
+
 def landed_extracts(spark: SparkSession, root: str, table: str) -> list[str]:
     base = f"{root.rstrip('/')}/{table}"
     return [n for n in list_children(spark, base) if is_complete(spark, f"{base}/{n}")]

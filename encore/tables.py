@@ -18,18 +18,31 @@ CURSOR_FLOOR = "1900-01-01 00:00:00"
 
 @dataclass(frozen=True)
 class TableSpec:
+    """One source table. ``key`` is a column, or several for a composite key.
+
+    ``ignored`` columns are stored, but neither hashed nor compared. With
+    ``refuse_older`` a row is refused if an earlier extract brought its key with a
+    higher watermark.
+    """
+
     name: str
-    key: str
+    key: str | tuple[str, ...]
     watermark: str
     columns: tuple[str, ...]
     keeps_history: bool
     load_order: int
     watermark_is_date: bool = False
+    ignored: tuple[str, ...] = ()
+    refuse_older: bool = False
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return (self.key,) if isinstance(self.key, str) else self.key
 
     @property
     def data_columns(self) -> tuple[str, ...]:
         """Columns other than the key, in source order."""
-        return tuple(c for c in self.columns if c != self.key)
+        return tuple(c for c in self.columns if c not in self.keys)
 
     @property
     def history_name(self) -> str:
