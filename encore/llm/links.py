@@ -258,14 +258,16 @@ def groups(every: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
     rows = written(rows.select("id", "n", "component", wide.alias("is_wide"), F.xxhash64("key", "band", F.least("own", "other"), F.greatest("own", "other")).alias("tile")), "open-tiles")
     discard(tile_rows)
 
-    further = []
     for chosen, bits in (("not is_wide", "bits"), ("is_wide", "wide")):
-        part = rows.where(chosen).drop("is_wide").join(sets.select("id", F.col(bits).alias("bits")), "id")
+        part = rows.where(chosen).drop("is_wide")
+        if part.isEmpty():
+            continue
+        part = part.join(sets.select("id", F.col(bits).alias("bits")), "id")
         near = written(possible(part.repartition("tile").sortWithinPartitions("tile", "n"), rule), "possible-links")
         again = near.groupBy("tile").agg(F.count(F.lit(1)).alias("rows"), *who).select(F.col("tile").alias("key"), "rows", "who0", "who1")
         near = near.join(distinct_tiles(again).select(F.col("key").alias("tile")), "tile", "left_semi")
         near = near.join(texts_of(near.select("id"), docs), "id")
-        further.append(written(joining_links(near.repartition("tile").sortWithinPartitions("tile", "n", "id"), rule), "joining-links"))
+        links = links.union(written(joining_links(near.repartition("tile").sortWithinPartitions("tile", "n", "id"), rule), "joining-links"))
 
-    parts = connected_components(links.union(further[0]).union(further[1])).withColumnRenamed("node", "first")
+    parts = connected_components(links).withColumnRenamed("node", "first")
     return members.join(parts, "first", "left").select("id", "n", F.coalesce("component", "first").alias("component"))
