@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.flat import Chunk, chunks
+from encore.llm.flat import CHUNK_BYTES, Chunk, chunks
 
 # Keys are dealt to so many parts of the bitmap; within a part, so many bits of a key tell it from others.
 PARTS, CELL_BITS = 1024, 25
@@ -57,7 +57,7 @@ def split_by_keys(docs: DataFrame, key: Column, keys: DataFrame, bits: int) -> t
     return part(True), part(False)
 
 
-def repeated_keys(texts: DataFrame, keys_of: Callable[[Chunk], np.ndarray], bits: int) -> np.ndarray:
+def repeated_keys(texts: DataFrame, keys_of: Callable[[Chunk], np.ndarray], bits: int, text_bytes: int = CHUNK_BYTES) -> np.ndarray:
     """Set one bit for every key that ``keys_of`` gives more than once over the single string column.
 
     Keys travel as packed arrays of four bytes each. Every part of the bitmap
@@ -80,7 +80,7 @@ def repeated_keys(texts: DataFrame, keys_of: Callable[[Chunk], np.ndarray], bits
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
-            for chunk in chunks(batch.column(0)):
+            for chunk in chunks(batch.column(0), text_bytes):
                 held.append(keys_of(chunk))
                 n += len(held[-1])
                 if n > HELD_KEYS:

@@ -34,6 +34,8 @@ from encore.llm.flat import LOWER, Chunk, SequenceHash, chunks, signed, words
 from encore.llm.tables import discard, written
 from encore.operators.graph import connected_components
 
+# Bytes of text whose shingles are hashed at a time; a task's memory grows with some sixty times as much.
+TEXT_BYTES = 1 << 18
 # Bits of the filter for documents whose texts are wanted.
 WANTED_BITS = 1 << 23
 # Rows and shingles of a tile that are compared in one piece; larger tiles become several.
@@ -122,7 +124,7 @@ def texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def sets_in(texts: pa.Array, rule: Rule) -> Iterator[np.ndarray]:
-    return chain.from_iterable(shingle_sets(chunk, rule.width) for chunk in chunks(texts))
+    return chain.from_iterable(shingle_sets(chunk, rule.width) for chunk in chunks(texts, TEXT_BYTES))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.flat import chunks, mix, signed
-from encore.llm.links import Rule, groups, lists, shingle_sets
+from encore.llm.links import TEXT_BYTES, Rule, groups, lists, shingle_sets
 from encore.llm.tables import written
 from encore.sources.landing import read_table
 
@@ -91,7 +91,7 @@ def described(docs: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(1)):
+            for chunk in chunks(batch.column(1), TEXT_BYTES):
                 sets = shingle_sets(chunk, SHINGLE)
                 found = minima(sets)
                 yield pa.RecordBatch.from_arrays([
