@@ -109,6 +109,11 @@ def _order(name: str, per_extract: bool) -> str:
     return f"{lead}, hash_diff DESC, {rest}"
 
 
+def landed_sql(name: str) -> str:
+    """All landed rows, cleaned and hashed."""
+    return _hashed(name, _clean_select(name))
+
+
 def silver_sql(name: str) -> str:
     spec = SPECS[name]
     cols = ", ".join(silver_columns(spec))

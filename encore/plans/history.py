@@ -13,21 +13,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.operators import scd2
 from encore.operators.asof import join_intervals
 from encore.operators.current import latest_per_key
 from encore.operators.conform import HASH, INGESTED_AT, choose_per_key, compare_columns, conform, silver_columns, without_older
+from encore.operators.keys import assign_dense_ids
 from encore.operators.merge import null_safe_match, upsert_in_order
 from encore.sources.bronze import read_by_schema
-from encore.plans.common import history_sql
+from encore.plans.common import history_sql, landed_sql
 from encore.sources.drift import union_widened
 from encore.sources.landing import read_table
 from encore.sources.store import SnapshotTable
 from encore.session import new_work_dir
-from encore.tables import ARTISTS, EXTRACTED_AT, LISTENERS, PLAYS, SPECS, TRACKS, TableSpec
+from encore.tables import ARTISTS, CURSOR_FLOOR, EXTRACTED_AT, LISTENERS, PLAYS, SPECS, TRACKS, TableSpec
 
 NOW_DEFAULT = "2026-01-02 00:00:00"
 
@@ -143,6 +144,27 @@ def business_change_history(spark: SparkSession, data_dir: str, on_duplicate: st
     return replay_history(spark, data_dir, spec, on_duplicate=on_duplicate)[0]
 
 
+def listener_history_in_source_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every listener, valid from its own update time instead of the extract that brought it.
+
+    A version that lands late takes its place between those already there. Rows
+    without an update time come first. Of a key's rows with one start, the latest
+    extract's counts, then the greatest values in table order.
+    """
+    rows = conform(read_table(spark, data_dir, "listeners"), LISTENERS)
+    start = F.coalesce(F.col(LISTENERS.watermark), F.lit(CURSOR_FLOOR).cast("timestamp_ntz")).cast("timestamp").alias(scd2.START)
+    order = [EXTRACTED_AT, LISTENERS.watermark, *[c for c in LISTENERS.data_columns if c != LISTENERS.watermark]]
+    chosen = F.max(F.struct(*order, HASH)).alias("_row")
+    versions = rows.groupBy("user_id", start).agg(chosen, F.min(EXTRACTED_AT).cast("timestamp").alias(INGESTED_AT))
+    end = F.lead(scd2.START).over(Window.partitionBy("user_id").orderBy(scd2.START)).alias(scd2.END)
+    versions = versions.select("user_id", *[f"_row.{c}" for c in LISTENERS.data_columns], f"_row.{HASH}", INGESTED_AT, scd2.START, end)
+    sk = sk_column(LISTENERS)
+    history = assign_dense_ids(versions, sk).withColumn(scd2.IS_CURRENT, F.col(scd2.END).isNull())
+    table = SnapshotTable(spark, f"{new_work_dir(spark, 'source-time')}/gold/listeners")
+    table.commit(history.select(sk, "user_id", *LISTENERS.data_columns, HASH, INGESTED_AT, scd2.IS_CURRENT, scd2.START, scd2.END))
+    return table.read()
+
+
 def widening_history(spark: SparkSession, bronze_root: str, spec: TableSpec) -> DataFrame:
     """Every version of a table whose later extracts may have columns that earlier ones lack."""
     return replay_history(spark, bronze_root, spec, landed=read_by_schema(spark, bronze_root, spec.name))[0]
@@ -291,8 +313,6 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_change_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan periods of listeners who changed plan: consecutive versions with
     the same plan merge into one period."""
-    from pyspark.sql import Window
-
     h = gold_listeners_history(spark, data_dir)
     w = Window.partitionBy("user_id").orderBy(scd2.START)
     plan = F.col("subscription_type")
@@ -335,6 +355,16 @@ GOLD_TRACKS_VERSIONS_SQL = history_sql("tracks")
 
 GOLD_PLAYS_VERSIONS_SQL = history_sql("plays")
 
+LISTENER_HISTORY_IN_SOURCE_TIME_SQL = f"""
+WITH r AS (SELECT *, coalesce(updated_at, TIMESTAMP '1900-01-01 00:00:00') AS s FROM ({landed_sql("listeners")})),
+v AS (SELECT *, min(extracted_at) OVER (PARTITION BY user_id, s) AS ingested_at FROM r
+      QUALIFY row_number() OVER (PARTITION BY user_id, s ORDER BY extracted_at DESC, updated_at DESC NULLS LAST, user_name DESC NULLS LAST,
+        country DESC NULLS LAST, subscription_type DESC NULLS LAST, start_date DESC NULLS LAST, end_date DESC NULLS LAST) = 1)
+SELECT user_id, user_name, country, subscription_type, start_date, end_date, updated_at, hash_diff, ingested_at,
+       lead(s) OVER w IS NULL AS is_current, s AS active_start_date_time, lead(s) OVER w AS active_end_date_time
+FROM v WINDOW w AS (PARTITION BY user_id ORDER BY s)
+"""
+
 CURRENT_LISTENERS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (SELECT *, 1 AS rn FROM ({GOLD_LISTENERS_VERSIONS_SQL}) WHERE is_current)
 ORDER BY active_start_date_time DESC, user_id
