@@ -41,8 +41,8 @@ def land_extract(df: DataFrame, root: str, table: str, stamp: datetime, compress
 
 
 def read_bronze(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Batch read of every landed file of a table (for inspection and counts)."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(f"{root.rstrip('/')}/{table}")
+    """Batch read of every finished extract of a table (for inspection and counts)."""
+    return spark.read.parquet(*[f"{root.rstrip('/')}/{table}/{name}" for name in landed_extracts(spark, root, table)])
 
 
 def read_by_schema(spark: SparkSession, root: str, table: str) -> list[DataFrame]:
