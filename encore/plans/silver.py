@@ -10,6 +10,7 @@ a re-executed batch rewrites the same version and stays idempotent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,11 +84,9 @@ class SilverStream:
         spark, spec = self.spark, self.spec
         # The schema is taken from the landed files on every run, so a column
         # that appears in later files widens the stream.
-        landed_schema = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(self.bronze_dir).schema
+        landed_schema = self._landed_schema()
         schema = silver_schema(spark, landed_schema, spec)
         self.table.create_if_absent(schema)
-        stream = spark.readStream.schema(landed_schema).option("recursiveFileLookup", "true").parquet(self.bronze_dir)
-
         changed = [0]
 
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -118,14 +117,31 @@ class SilverStream:
                 new_state.write.mode("overwrite").parquet(self.table.version_path(batch_id + 1))
             changed[0] += self.spark.read.parquet(f"{self.changes_dir}/batch={batch_id:08d}").count()
 
+        self._drain(landed_schema, merge_batch)
+        return changed[0]
+
+    def _landed_schema(self) -> StructType:
+        return self.spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(self.bronze_dir).schema
+
+    def _drain(self, landed_schema: StructType, merge: Callable[[DataFrame, int], None]) -> None:
+        """Give the files that the checkpoint doesn't know yet to ``merge``, once."""
+        stream = self.spark.readStream.schema(landed_schema).option("recursiveFileLookup", "true").parquet(self.bronze_dir)
         q = (
-            stream.writeStream.foreachBatch(merge_batch)
+            stream.writeStream.foreachBatch(merge)
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .start()
         )
         q.awaitTermination()
-        return changed[0]
+
+    def adopt(self, state: DataFrame, changes: DataFrame) -> None:
+        """Start from a table and change log that already cover all landed files; later runs read only newer ones."""
+
+        def store(_: DataFrame, batch_id: int) -> None:
+            changes.write.mode("overwrite").parquet(f"{self.changes_dir}/batch={batch_id:08d}")
+            state.write.mode("overwrite").parquet(self.table.version_path(batch_id + 1))
+
+        self._drain(self._landed_schema(), store)
 
     def read(self) -> DataFrame:
         return self.table.read()

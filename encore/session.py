@@ -64,6 +64,21 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Working folders named by this process, the only ones that it may remove.
+_OWN_DIRS: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one job run below the shared root."""
-    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _OWN_DIRS.add(path)
+    return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_work_dir`` named in this process; any other path is refused."""
+    if path not in _OWN_DIRS:
+        raise ValueError(f"{path} was not made by this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _OWN_DIRS.remove(path)
