@@ -28,22 +28,23 @@ PLACE_FACTOR = 0x9E3779B1
 
 @dataclass
 class Spans:
-    """Runs of windows with one anchor: document, first window's unit, number of windows, anchor hash."""
+    """Runs of windows with one anchor: document, first window's unit, number of windows, anchor hash and unit."""
 
     doc: np.ndarray
     start: np.ndarray
     count: np.ndarray
     key: np.ndarray
+    anchor: np.ndarray
 
     def take(self, which: np.ndarray) -> Spans:
-        return Spans(self.doc[which], self.start[which], self.count[which], self.key[which])
+        return Spans(self.doc[which], self.start[which], self.count[which], self.key[which], self.anchor[which])
 
 
 def spans(hashes: SequenceHash, first: np.ndarray, width: int, gram: int) -> Spans:
     """Cut a chunk's windows into spans; ``first`` holds each document's first unit."""
     n = int(first[-1])
     if n < width:
-        return Spans(*(np.zeros(0, np.int64),) * 3, np.zeros(0, np.uint64))
+        return Spans(*(np.zeros(0, np.int64),) * 3, np.zeros(0, np.uint64), np.zeros(0, np.int64))
     at = np.arange(n - gram + 1)
     grams = hashes.of(at, at + gram)
     anchor = sliding_argmin(grams, width - gram + 1)
@@ -53,7 +54,7 @@ def spans(hashes: SequenceHash, first: np.ndarray, width: int, gram: int) -> Spa
     new[1:] &= ~whole[:-1] | (anchor[1:] != anchor[:-1]) | (doc[1 : len(anchor)] != doc[: len(anchor) - 1])
     start = np.flatnonzero(new)
     count = np.add.reduceat(whole.astype(np.int64), start) if len(start) else start
-    return Spans(doc[start], start, count, grams[anchor[start]])
+    return Spans(doc[start], start, count, grams[anchor[start]], anchor[start])
 
 
 def scan(docs: DataFrame, columns: str, emit: Callable[[Chunk], tuple[np.ndarray, list[np.ndarray]]]) -> DataFrame:

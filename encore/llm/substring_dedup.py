@@ -1,11 +1,15 @@
-"""Remove passages that an earlier document already holds.
-
-Windows of ``WIDTH`` words are compared, and neighbouring ones with the same
-anchor, the gram of words with the smallest hash in them, form a span. Where a
-whole span is equal, all its occurrences but the first go at once; where spans
-with one anchor differ, the first of each kind are cut into their windows, which
-are grouped by hash, and all but the first of each window go.
-Overlapping windows add up to maximal repeats. Windows are judged on the input.
+"""Remove passages that an earlier document already holds: seed and extend.
+
+Every window of ``WIDTH`` words has an anchor, the gram of ``GRAM`` words with the
+smallest hash in it; neighbouring windows with one anchor form a span. Where a
+whole span is equal, all its occurrences but the first go at once. Where spans
+with one anchor differ, the anchor is a seed: each is laid over the first of
+them and the match is extended word by word to both sides. If it reaches
+``WIDTH`` words it is a repeat and goes. Windows that no such match covers may
+still be equal to those of another span; they are grouped by hash, and all but
+the first of each go. So a seed costs as many comparisons as it has spans, not
+as many as it has pairs.
+Overlapping matches add up to maximal repeats. Windows are judged on the input.
 
 First means the smallest id, then the earliest place. Null and empty texts have
 no words. Rows without an id are left as they are and no source for others; a
@@ -21,13 +25,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.anchors import Spans, mark, removal, span_table, spans, window_table
-from encore.llm.flat import Chunk, SequenceHash, chunks, ragged, words
+from encore.llm.anchors import BITMAP_BITS, Spans, mark, marks, pack, removal, scan, span_table, spans
+from encore.llm.filters import key_bitmap, maybe_in
+from encore.llm.flat import Chunk, SequenceHash, chunks, ragged, signed, words
 from encore.llm.tables import written
 from encore.sources.landing import read_table
 
 WIDTH = 20
 GRAM = 8
+# Words on each side of an anchor that a window with it can reach, and all words that such windows cover.
+SIDE = WIDTH - GRAM
+REACH = 2 * SIDE + GRAM
 
 
 def word_spans(chunk: Chunk) -> Spans:
@@ -40,6 +48,72 @@ def word_hashes(chunk: Chunk) -> tuple[SequenceHash, SequenceHash, np.ndarray]:
     return SequenceHash(w.codes), SequenceHash(w.codes, 1), w.first
 
 
+def seeds(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The spans marked in ``chosen``: (id, place, key, anchor, around); others may be among them.
+
+    ``around`` packs the codes of the words within reach of the anchor, 0 beyond the document.
+    """
+    bitmap = docs.sparkSession.sparkContext.broadcast(key_bitmap(chosen, BITMAP_BITS))
+
+    def emit(chunk: Chunk) -> tuple[np.ndarray, list[np.ndarray]]:
+        w = words(chunk)
+        found = spans(SequenceHash(w.codes), w.first, WIDTH, GRAM)
+        found = found.take(maybe_in(bitmap.value, marks(found, chunk, w.first)))
+        begin, end = w.first[found.doc], w.first[found.doc + 1]
+        at = found.anchor[:, None] + np.arange(-SIDE, REACH - SIDE)
+        inside = (at >= begin[:, None]) & (at < end[:, None])
+        codes = np.zeros(at.shape, np.uint64)
+        codes[inside] = w.codes[at[inside]]
+        around = pa.array([row.tobytes() for row in codes], pa.binary())
+        return found.doc, [pack(found.start - begin, found.count), signed(found.key), found.anchor - begin, around]
+
+    return written(scan(docs, "place long, key long, anchor long, around binary", emit), "seeds")
+
+
+def with_first(rows: DataFrame) -> DataFrame:
+    """Every seed but the first of its anchor, with the words around that one.
+
+    Anchors that take more than a thousandth of the rows, a thousand at most, are
+    broadcast, so that their rows stay where they are.
+    """
+    first = written(rows.groupBy("key").agg(F.min(F.struct("id", "place", "around")).alias("first"), F.count(F.lit(1)).alias("seeds")), "first-seeds")
+    often = F.col("seeds") > rows.count() / 1000
+    frequent = F.broadcast(first.where(often))
+    rest = rows.join(F.broadcast(first.where(often).select("key")), "key", "left_anti").join(first.where(~often), "key")
+    both = rows.join(frequent, "key").unionByName(rest).where("id <> first.id or place <> first.place")
+    return both.select("id", "place", "anchor", "around", F.col("first.around").alias("other"))
+
+
+def extended(rows: DataFrame) -> DataFrame:
+    """Repeats found by extending each seed's match, and the span's windows outside of it: (id, place, h1, h2).
+
+    Repeats have no hashes.
+    """
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place, anchor = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            own, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(-1, REACH) for i in (3, 4))
+            same = (own == other) & (own != 0)
+            left = anchor - np.logical_and.accumulate(same[:, SIDE - 1 :: -1], 1).sum(1)
+            right = anchor + np.logical_and.accumulate(same[:, SIDE:], 1).sum(1)
+            repeat = np.flatnonzero(right - left >= WIDTH)
+
+            count = place & 0xFFFF
+            row, at = np.repeat(np.arange(len(place)), count), ragged(place >> 16, count)
+            open_ = (at < left[row]) | (at + WIDTH > right[row])
+            row, at = row[open_], at[open_]
+            begin = row * REACH + SIDE + at - anchor[row]
+            hashes = [SequenceHash(own.ravel(), i).of(begin, begin + WIDTH) for i in (0, 1)]
+            places = np.append(pack(left[repeat], (right - left)[repeat] - WIDTH + 1), pack(at, np.ones(len(at), np.int64)))
+            no_hash = np.arange(len(places)) < len(repeat)
+            columns = [pa.array(np.append(np.zeros(len(repeat), np.int64), signed(h)), mask=no_hash) for h in hashes]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.append(repeat, row))), pa.array(places), *columns], ["id", "place", "h1", "h2"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return written(rows.mapInArrow(extend, f"id {kind}, place long, h1 long, h2 long"), "extended-seeds")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Per document of (id, text) with repeats: (id, places), packed starts and numbers of windows."""
     table = span_table(docs, word_spans, word_hashes, WIDTH)
@@ -48,10 +122,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     copied = firsts.where("first.id <> last.id or first.place <> last.place")
     copies = table.join(copied, ["key", "h1", "h2"]).where("id <> first.id or place <> first.place").select("id", "place")
     varied = firsts.groupBy("key").count().where("count > 1").select("key")
-    windows = window_table(docs, word_spans, word_hashes, WIDTH, firsts.join(varied, "key").select("first.*").select(mark()))
+    found = extended(with_first(seeds(docs, firsts.join(varied, "key").select("first.*").select(mark()))))
+    repeats, windows = found.where("h1 is null").select("id", "place"), found.where("h1 is not null")
     first = windows.groupBy("h1", "h2").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first <> last").drop("last")
     later = windows.join(first, ["h1", "h2"]).where(order != F.col("first")).select("id", "place")
-    gone = copies.union(later)
+    gone = copies.union(repeats).union(later)
     return written(gone.groupBy("id").agg(F.collect_set("place").alias("places")), "repeats")
 
 
