@@ -1,29 +1,49 @@
-"""Dense surrogate keys without a single-task window.
+"""Dense surrogate keys without a single-task window, and rows brought together by key.
 
-A global ``row_number()`` sorts every row in one task. Instead each row gets
-its partition id and its position inside the partition; the per-partition
-row counts (one small row per partition) give each partition its offset.
-The input is checkpointed first so that the positions are stable if a task
-is re-run after an executor is lost.
+A global ``row_number()`` sorts every row in one task. Instead the rows are
+numbered by their place in stored files: each file's row count (one small row
+per file) gives the next file its offset. Files don't change when a task is
+re-run, so the numbers are stable if an executor is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.session import new_work_dir
+from encore.sources.store import write_table
+
+# Rows that one task sorts after a shuffle by key: some 200 MB of memory for the widest tables.
+ROWS_PER_TASK = 500_000
+
+
+def number_stored(stored: DataFrame, column: str, start: int = 1) -> DataFrame:
+    """Add ``column`` holding distinct consecutive BIGINTs from ``start`` to a Parquet table written in one go.
+
+    ``stored`` holds all rows of the table; the numbers follow the order in which they were written."""
+    rows = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    counts = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per file: the offset table is bounded by the number of files.
+    w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    ids = F.lit(start).cast("bigint") + F.col("_off") + F.col("_row")
+    return rows.join(F.broadcast(offsets), "_file").withColumn(column, ids).drop("_file", "_row", "_off")
+
 
 def assign_dense_ids(df: DataFrame, column: str, start: int = 1) -> DataFrame:
-    """Add ``column`` holding distinct consecutive BIGINTs from ``start``."""
-    tagged = (
-        df.withColumn("_pid", F.spark_partition_id())
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_base"))
-    # One row per partition: the offset table is bounded by the partition count.
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    out = tagged.join(F.broadcast(offsets.select("_pid", "_base", "_off")), "_pid")
-    ids = F.lit(start).cast("bigint") + F.col("_off") + (F.col("_rid") - F.col("_base"))
-    return out.withColumn(column, ids).drop("_pid", "_rid", "_base", "_off")
+    """Add ``column`` holding distinct consecutive BIGINTs from ``start``, in the order of ``df``."""
+    path = new_work_dir(df.sparkSession, "numbered")
+    write_table(df, path)
+    return number_stored(df.sparkSession.read.schema(df.schema).parquet(path), column, start)
+
+
+def together(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with all rows of a key in one partition; more rows make more partitions, not larger ones.
+
+    For keys that hold few rows each. Aggregates and windows by these keys, also
+    with further columns, need no shuffle after it."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    return df.repartition(tasks, *keys)
