@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
-from encore.operators.merge import merge_upsert, upsert_in_order
+from encore.operators.merge import fingerprints, merge_upsert, replace_rows, upsert_in_order
 
 E0 = dt.datetime(2025, 1, 1)
 COLS = ["k", "a", "b", "ingested_at"]
@@ -49,3 +50,16 @@ def test_ordered_upsert_equals_sequential_runs_and_is_idempotent(spark, start, b
     assert len({r[0] for r in got}) == len(got)
     # An empty batch changes nothing.
     assert sorted(map(tuple, upsert_in_order(state, b.limit(0), ["k"], ["a", "b"])[0].collect()), key=str) == got
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_replaced_rows_and_null_keys(spark, limit):
+    target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
+    rows = spark.createDataFrame([(2, "x"), (None, "y"), (4, "z")], "k int, v string")
+    got = {tuple(r) for r in replace_rows(target, rows, ["k"], limit).collect()}
+    assert got == {(1, "a"), (2, "x"), (None, "y"), (4, "z")}
+
+
+def test_fingerprints_tell_nulls_and_columns_apart(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("", ""), ("a", None)], "x string, y string")
+    assert rows.select(*fingerprints(["x", "y"])).distinct().count() == 6
