@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.anchors import BITMAP_BITS, Spans, mark, marks, pack, removal, scan, span_table, spans
-from encore.llm.filters import key_bitmap, maybe_in
+from encore.llm.anchors import Spans, mark, marks, pack, removal, scan, span_table, spans
+from encore.llm.filters import bits_for, key_bitmap, maybe_in
 from encore.llm.flat import Chunk, SequenceHash, chunks, ragged, signed, words
 from encore.llm.tables import written
 from encore.sources.landing import read_table
@@ -48,12 +48,12 @@ def word_hashes(chunk: Chunk) -> tuple[SequenceHash, SequenceHash, np.ndarray]:
     return SequenceHash(w.codes), SequenceHash(w.codes, 1), w.first
 
 
-def seeds(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+def seeds(docs: DataFrame, chosen: DataFrame, bits: int) -> DataFrame:
     """The spans marked in ``chosen``: (id, place, key, anchor, around); others may be among them.
 
     ``around`` packs the codes of the words within reach of the anchor, 0 beyond the document.
     """
-    bitmap = docs.sparkSession.sparkContext.broadcast(key_bitmap(chosen, BITMAP_BITS))
+    bitmap = docs.sparkSession.sparkContext.broadcast(key_bitmap(chosen, bits))
 
     def emit(chunk: Chunk) -> tuple[np.ndarray, list[np.ndarray]]:
         w = words(chunk)
@@ -116,13 +116,14 @@ def extended(rows: DataFrame) -> DataFrame:
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Per document of (id, text) with repeats: (id, places), packed starts and numbers of windows."""
-    table = span_table(docs, word_spans, word_hashes, WIDTH)
+    bits = bits_for(docs.select("text"))
+    table = span_table(docs, word_spans, word_hashes, WIDTH, bits)
     order = F.struct("id", "place")
     firsts = written(table.groupBy("key", "h1", "h2").agg(F.min(order).alias("first"), F.max(order).alias("last")), "first-spans")
     copied = firsts.where("first.id <> last.id or first.place <> last.place")
     copies = table.join(copied, ["key", "h1", "h2"]).where("id <> first.id or place <> first.place").select("id", "place")
     varied = firsts.groupBy("key").count().where("count > 1").select("key")
-    found = extended(with_first(seeds(docs, firsts.join(varied, "key").select("first.*").select(mark()))))
+    found = extended(with_first(seeds(docs, firsts.join(varied, "key").select("first.*").select(mark()), bits)))
     repeats, windows = found.where("h1 is null").select("id", "place"), found.where("h1 is not null")
     first = windows.groupBy("h1", "h2").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first <> last").drop("last")
     later = windows.join(first, ["h1", "h2"]).where(order != F.col("first")).select("id", "place")
