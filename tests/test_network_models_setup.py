@@ -37,6 +37,11 @@ def test_artist_rank_matches_power_iteration(spark, small, transitions):
     assert all(abs(got[k] - want[k]) < 1e-8 for k in want)
 
 
+def test_the_churn_model_reads_the_landed_tables_once(spark, small):
+    # A plan that still names landed files goes through them again each time it is used.
+    assert models.listener_churn_model(spark, small).inputFiles() == []
+
+
 def test_artist_components_match_merged_groups(spark, small, transitions):
     weight = {}
     for a, b, n in transitions:
