@@ -24,7 +24,9 @@ def transition_edges(spark: SparkSession, data_dir: str, max_gap_seconds: int =
     d = with_previous(p, "user_id", "stream_timestamp", "stream_id", ["artist_id"])
     gap = F.unix_micros(F.col("stream_timestamp").cast("timestamp")) - F.unix_micros(F.col("_prev.stream_timestamp").cast("timestamp"))
     pairs = d.where(F.col("_prev").isNotNull() & (gap <= max_gap_seconds * 1_000_000) & (F.col("_prev.artist_id") != F.col("artist_id")))
-    return pairs.groupBy(F.col("_prev.artist_id").alias("src"), F.col("artist_id").alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
+    edges = pairs.groupBy(F.col("_prev.artist_id").alias("src"), F.col("artist_id").alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
+    # Graph algorithms read their edges several times; the plays are gone through once.
+    return edges.checkpoint()
 
 
 def artist_transition_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:

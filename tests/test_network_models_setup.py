@@ -42,6 +42,10 @@ def test_the_churn_model_reads_the_landed_tables_once(spark, small):
     assert models.listener_churn_model(spark, small).inputFiles() == []
 
 
+def test_transition_edges_read_the_landed_tables_once(spark, small):
+    assert network.transition_edges(spark, small).inputFiles() == []
+
+
 def test_artist_components_match_merged_groups(spark, small, transitions):
     weight = {}
     for a, b, n in transitions:
