@@ -40,6 +40,12 @@ def compare_columns(spec: TableSpec, columns: Sequence[str] | None = None) -> li
     return [c for c in columns or silver_columns(spec) if c not in audit]
 
 
+def with_artists(plays: DataFrame, track_artists: DataFrame) -> DataFrame:
+    """Plays with the ``artist_id`` of their track, NULL for unknown tracks."""
+    ta = track_artists.select(F.col("track_id").alias("_tid"), F.col("artist_id"))
+    return plays.join(ta, plays["track_id"] == ta["_tid"], "left").drop("_tid")
+
+
 def conform(df: DataFrame, spec: TableSpec, track_artists: DataFrame | None = None) -> DataFrame:
     """Clean a landed frame and add derived columns and ``hash_diff``.
 
@@ -60,8 +66,7 @@ def conform(df: DataFrame, spec: TableSpec, track_artists: DataFrame | None = No
     elif spec.name == "plays" and "artist_id" not in df.columns:
         if track_artists is None:
             raise ValueError("plays need the silver track table for artist_id")
-        ta = track_artists.select(F.col("track_id").alias("_tid"), F.col("artist_id"))
-        out = out.join(ta, out["track_id"] == ta["_tid"], "left").drop("_tid")
+        out = with_artists(out, track_artists)
     cols = [c for c in silver_columns(spec) if c in out.columns]
     cols += [c for c in df.columns if c not in (*cols, EXTRACTED_AT)]
     out = out.select(*cols, EXTRACTED_AT)

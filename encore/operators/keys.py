@@ -40,10 +40,12 @@ def assign_dense_ids(df: DataFrame, column: str, start: int = 1) -> DataFrame:
     return number_stored(df.sparkSession.read.schema(df.schema).parquet(path), column, start)
 
 
-def together(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def together(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:
     """``df`` with all rows of a key in one partition; more rows make more partitions, not larger ones.
 
     For keys that hold few rows each. Aggregates and windows by these keys, also
-    with further columns, need no shuffle after it."""
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    with further columns, need no shuffle after it. ``rows`` is their number, if known;
+    else ``df`` is computed once more to count them."""
+    rows = df.count() if rows is None else rows
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
     return df.repartition(tasks, *keys)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from encore.operators.conform import HASH, INGESTED_AT, choose_per_key, compare_columns, conform, silver_columns
+from encore.operators.conform import HASH, INGESTED_AT, choose_per_key, compare_columns, conform, silver_columns, with_artists
 from encore.operators.keys import together
 from encore.operators.merge import merge_upsert, replace_rows, upsert_in_order
 from encore.plans.common import silver_sql
@@ -95,14 +95,17 @@ class SilverStream:
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
             state = self.table.read(batch_id) if batch_id in self.table.versions() else self.table.read()
             state = widened_to(state, schema)
+            landed_rows = batch.count()
             if spec.name == "plays" and track_intervals is not None:
                 from encore.operators.asof import join_intervals
 
                 batch = join_intervals(batch, track_intervals, "track_id", EXTRACTED_AT, "_from", "_to", ["artist_id"])
+            elif spec.name == "plays" and track_artists is not None and "artist_id" not in batch.columns:
+                batch = with_artists(batch, track_artists)
             log = f"{self.changes_dir}/batch={batch_id:08d}"
-            if spec.keeps_history and not clock:
+            if spec.keeps_history:
                 # Rows meet by key before they are hashed: the hash is longer than all other columns.
-                batch = together(batch, spec.keys)
+                batch = together(batch, spec.keys, landed_rows)
             conformed = conform(batch, spec, track_artists)
             if not spec.keeps_history:
                 ts = F.lit(clock).cast("timestamp") if clock else F.col(EXTRACTED_AT).cast("timestamp")
