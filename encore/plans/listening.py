@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -122,9 +124,15 @@ FROM p WHERE p.user_id IS NOT NULL AND p.stream_timestamp IS NOT NULL GROUP BY A
 
 
 def approx_distinct_listeners_per_track(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct listeners per track (HyperLogLog++)."""
+    """Estimated distinct listeners per track.
+
+    The sketch of a track with few listeners is a short list of them, so memory
+    follows the number of listeners, not that of tracks. ``rsd`` is the relative
+    standard error for tracks with many.
+    """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
     plays = current(spark, data_dir, "plays", ["track_id", "user_id"]).where(F.col("track_id").isNotNull() & F.col("user_id").isNotNull())
-    return plays.groupBy("track_id").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_listeners"))
+    return plays.groupBy("track_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", registers)).cast("bigint").alias("approx_listeners"))
 
 
 def listen_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -48,3 +48,9 @@ def test_quantile_ranks(spark, data_root):
             lo = xs.index(v) + 1
             hi = n - xs[::-1].index(v)
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_sketches_of_rare_tracks_are_short(spark, data_root):
+    """Sketches with all their registers from the start take as much memory for one listener as for a million."""
+    plan = listening.approx_distinct_listeners_per_track(spark, os.path.join(data_root, "odd"))._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
