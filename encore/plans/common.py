@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators.current import current_rows
+from encore.operators.keys import together
 from encore.sources.landing import read_table
 from encore.operators.conform import silver_columns
 from encore.tables import EXTRACTED_AT, SPECS
@@ -28,9 +29,13 @@ def current(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str
     (key, watermark, extract time and the columns before the last needed one),
     so the scan reads and the shuffle moves only those, and every caller sees
     the values of the same landed row.
+
+    Rows meet by key before one of them is chosen: few repeat, so choosing among
+    those of a large file first would only sort it whole, in one task's memory.
     """
-    df = read_table(spark, data_dir, name).select(*_kept(name, columns))
-    return current_rows(df, SPECS[name])
+    landed = read_table(spark, data_dir, name)
+    spec = SPECS[name]
+    return current_rows(together(landed.select(*_kept(name, columns)), spec.keys, landed.count()), spec)
 
 
 # DuckDB spelling of the same choice, used by the jobs' DuckDB statements.

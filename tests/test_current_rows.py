@@ -16,3 +16,10 @@ def test_pruned_reads_choose_the_same_row(spark, data_root, name):
     for column in spec.data_columns:
         pruned = current(spark, d, name, [column]).toPandas().set_index(spec.key).sort_index()
         assert pruned[column].equals(whole[column]), column
+
+
+def test_rows_meet_by_key_before_one_is_chosen(spark, data_root):
+    """No task sorts a large file's rows whole before they are shuffled."""
+    plan = current(spark, os.path.join(data_root, "odd"), "plays", ["user_id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
