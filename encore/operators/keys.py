@@ -33,11 +33,16 @@ def number_stored(stored: DataFrame, column: str, start: int = 1) -> DataFrame:
     return rows.join(F.broadcast(offsets), "_file").withColumn(column, ids).drop("_file", "_row", "_off")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared working folder and read it back, so that it is computed once for all its readers."""
+    path = new_work_dir(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def assign_dense_ids(df: DataFrame, column: str, start: int = 1) -> DataFrame:
     """Add ``column`` holding distinct consecutive BIGINTs from ``start``, in the order of ``df``."""
-    path = new_work_dir(df.sparkSession, "numbered")
-    write_table(df, path)
-    return number_stored(df.sparkSession.read.schema(df.schema).parquet(path), column, start)
+    return number_stored(stored(df, "numbered"), column, start)
 
 
 def together(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:

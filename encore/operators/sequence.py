@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from encore.operators.keys import stored
+
 BUCKET_SECONDS = 3600
 
 
@@ -45,15 +47,25 @@ def with_previous(
 
 def session_starts(df: DataFrame, entity: str, ts: str, tiebreak: str, gap_seconds: int, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add ``session_start``: the time of the first event of the event's
-    session, where a gap above ``gap_seconds`` starts a new session."""
-    d = with_previous(df, entity, ts, tiebreak, (), bucket_seconds)
-    gap = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(F.col(f"_prev.{ts}").cast("timestamp"))
-    d = d.withColumn("_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds * 1_000_000), F.col(ts)))
-    w = Window.partitionBy(entity, "_b").orderBy(ts, tiebreak).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_start_in", F.max("_start").over(w))
-    # Sessions that began in an earlier bucket: carry the latest start forward.
-    per_bucket = d.groupBy(entity, "_b").agg(F.max("_start").alias("_bucket_start"))
-    wb = Window.partitionBy(entity).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_carry", F.max("_bucket_start").over(wb)).select(entity, "_b", "_carry")
-    d = d.join(per_bucket, [entity, "_b"], "left")
-    return d.withColumn("session_start", F.coalesce("_start_in", "_carry")).drop("_prev", "_start", "_start_in", "_carry", "_b")
+    session, where a gap above ``gap_seconds`` starts a new session.
+
+    Events are stored once with the start that their own bucket gives them.
+    Bucket summaries then tell which buckets go on with an earlier session."""
+
+    def gap_before(time: str, last: str, w: WindowSpec) -> Column:
+        return F.unix_micros(F.col(time).cast("timestamp")) - F.unix_micros(F.lag(last).over(w).cast("timestamp"))
+
+    limit = gap_seconds * 1_000_000
+    w = Window.partitionBy(entity, "_b").orderBy(ts, tiebreak)
+    d = df.withColumn("_b", _bucket(ts, bucket_seconds)).withColumn("_gap", gap_before(ts, ts, w))
+    opened = F.when(F.col("_gap").isNull() | (F.col("_gap") > limit), F.col(ts))
+    d = stored(d.withColumn("_start", F.max(opened).over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_gap"), "events")
+
+    buckets = d.groupBy(entity, "_b").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_start").alias("_open"))
+    wb = Window.partitionBy(entity).orderBy("_b")
+    buckets = buckets.withColumn("_goes_on", F.coalesce(gap_before("_first", "_last", wb) <= limit, F.lit(False)))
+    own = F.when(~F.col("_goes_on") | (F.col("_open") > F.col("_first")), F.col("_open"))
+    buckets = buckets.withColumn("_carry", F.max(own).over(wb.rowsBetween(Window.unboundedPreceding, -1)))
+    d = d.join(buckets.where("_goes_on").select(entity, "_b", "_first", "_carry"), [entity, "_b"], "left")
+    start = F.when(F.col("_start") == F.col("_first"), F.col("_carry")).otherwise(F.col("_start"))
+    return d.withColumn("session_start", start).drop("_b", "_start", "_first", "_carry")

@@ -24,11 +24,14 @@ def listener_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SES
     """Listening sessions per listener; a gap over 30 minutes opens a new one."""
     plays = current(spark, data_dir, "plays", ["user_id", "track_id", "listen_duration"])
     plays = plays.where(F.col("user_id").isNotNull() & F.col("stream_timestamp").isNotNull())
-    s = session_starts(plays, "user_id", "stream_timestamp", "stream_id", gap_seconds)
+    # Sessions don't depend on the order of plays of one moment.
+    plays = plays.select("user_id", "track_id", "listen_duration", "stream_timestamp")
+    s = session_starts(plays, "user_id", "stream_timestamp", "track_id", gap_seconds)
     return s.groupBy("user_id", "session_start").agg(
         F.max("stream_timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("play_count"),
-        F.count_distinct("track_id").alias("distinct_tracks"),
+        # Sets travel once; a distinct count would shuffle every play by track first.
+        F.size(F.collect_set("track_id")).cast("bigint").alias("distinct_tracks"),
         F.sum(F.col("listen_duration").cast("bigint")).alias("listen_seconds"),
     )
 

@@ -42,3 +42,9 @@ def test_previous_and_session_start_match_brute_force(spark):
     starts = dict(session_starts(df, "user_id", "ts", "stream_id", 1800).select("stream_id", "session_start").collect())
     assert prev == {k: v[1] for k, v in want.items()}
     assert starts == {k: v[0] for k, v in want.items()}
+
+
+def test_sessions_compute_their_events_once(spark):
+    df = spark.createDataFrame(build(), "user_id bigint, stream_id bigint, ts timestamp_ntz").where("stream_id > 0")
+    plan = session_starts(df, "user_id", "ts", "stream_id", 1800)._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan, plan
