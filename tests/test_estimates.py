@@ -50,7 +50,9 @@ def test_quantile_ranks(spark, data_root):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-def test_sketches_of_rare_tracks_are_short(spark, data_root):
+def test_sketches_of_rare_tracks_are_short(spark, tmp_path):
     """Sketches with all their registers from the start take as much memory for one listener as for a million."""
-    plan = listening.approx_distinct_listeners_per_track(spark, os.path.join(data_root, "odd"))._jdf.queryExecution().executedPlan().toString()
+    spark.sql("""select 1L as stream_id, 2L as user_id, 3L as track_id, 20250101 as date_key, 60 as listen_duration, 'phone' as device_type,
+        timestamp_ntz'2025-01-01 13:00:00' as stream_timestamp, timestamp_ntz'2025-01-02 06:00:00' as extracted_at""").write.parquet(f"{tmp_path}/plays.parquet")
+    plan = listening.approx_distinct_listeners_per_track(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
